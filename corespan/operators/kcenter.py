@@ -186,11 +186,13 @@ def _near_any(cs: str, dims: int, limit: str, padded: bool):
                                                       padded=padded) <= F.col(limit))
 
 
-def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False) -> dict:
+def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_dims: dict | None = None) -> dict:
     """Run the weighted cover for every run ``grp`` in ``runs`` ({grp: RunParams}).
 
     ``points``: ``grp, ord, c0..c{dims-1}, w`` with a unique ``ord`` per run
-    giving the order; weights are non-negative integers.  Returns
+    giving the order; weights are non-negative integers.  With ``padded``
+    runs may differ in dimension: ``group_dims`` gives each run's own, and
+    coordinates past it are null.  Returns
     {grp: CoverResult}; centers are (ord, coordinates) in selection order.
     """
     for p in runs.values():
@@ -222,7 +224,8 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False) -> dic
                 alpha_scale = max(((1 + 2 * runs[g].alpha) / (3 + 4 * runs[g].alpha)) ** 2 for g in greedy)
                 m = _choose_m(rho * alpha_scale, dims)
                 t0 = time.time()
-                wz, centers, _ = _greedy_round_set(spark, loc, greedy, runs, state, dims, m, padded)
+                wz, centers, _ = _greedy_round_set(spark, loc, greedy, runs, state, dims, m, padded,
+                                                   group_dims=group_dims)
                 log.info("greedy %.2fs with m=%d for %d runs", time.time() - t0, m, len(greedy))
                 for g in greedy:
                     st = state[g]

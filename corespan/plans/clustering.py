@@ -235,3 +235,239 @@ def kcenter_summary_weighted(spark: SparkSession, data_dir: str, k: int = 12, z:
           len(res.centers), obj)],
         "n bigint, total_weight bigint, k int, z int, initial_radius double, final_radius double, "
         "guesses int, centers int, objective double")
+
+
+# ---------------------------------------------------------------- coreset jobs
+
+def _picks(points: DataFrame, runs: list[tuple[int, int]], buckets: int, dims: int, grp=None) -> DataFrame:
+    g = F.lit(0) if grp is None else F.col(grp)
+    src = with_coords(points, dims).select(g.alias("grp"), "point_id", *coord_names(dims))
+    out = cs_ops.farthest_first(src, runs, buckets, dims)
+    return out.withColumn("dist", F.when(F.col("pick") == 0, F.lit(None).cast("double")).otherwise(F.col("dist")))
+
+
+def farthest_first_centers(spark: SparkSession, data_dir: str, buckets: int = 16, m: int = 15) -> DataFrame:
+    """Per bucket (id mod L) of valid points: m farthest-first picks with their distances."""
+    pts = pickup_points(spark, data_dir)
+    return _picks(pts, [(0, m)], buckets, DIMS, ).select("bucket", "pick", "point_id", "dist")
+
+
+def _coreset(pts: DataFrame, k: int, z: int, buckets: int, dims: int = DIMS, grp=None) -> DataFrame:
+    RunParams(k, z).validate()
+    return _picks(pts, [(0, k + z + 1)], buckets, dims, grp)
+
+
+def weighted_coreset(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16) -> DataFrame:
+    """Each bucket shrunk to k+z+1 farthest-first picks, weighted by the points nearest to them."""
+    pts = pickup_points(spark, data_dir)
+    c = _coreset(pts, k, z, buckets)
+    return c.select("bucket", "pick", "point_id", F.array(*coord_names(DIMS)).alias("vec"), "weight")
+
+
+def _fit_coreset(core: DataFrame, k: int, z: int, alpha: float, picks_per_bucket: int, dims: int = DIMS,
+                 group_runs: dict | None = None, padded: bool = False, group_dims: dict | None = None):
+    """Weighted cover on a coreset in (bucket, pick) order; returns ({grp: result}, ord -> point_id lookup)."""
+    stride = picks_per_bucket
+    pts = core.select("grp", (F.col("bucket").cast("long") * F.lit(stride) + F.col("pick")).alias("ord"),
+                      *coord_names(dims), F.col("weight").alias("w"), "point_id")
+    runs = group_runs or {0: RunParams(k, z, alpha)}
+    res = cover(pts.drop("point_id"), runs, dims, padded=padded, group_dims=group_dims)
+    ids = {}
+    wanted = {(g, o) for g, r in res.items() for o, _ in r.centers}
+    if wanted:
+        lookup = pts.join(F.broadcast(core.sparkSession.createDataFrame(
+            list(wanted), _pair_schema(core))), ["grp", "ord"]).select("grp", "ord", "point_id")
+        ids = {(r["grp"], r["ord"]): r["point_id"] for r in lookup.collect()}
+    return res, ids
+
+
+def _pair_schema(core: DataFrame) -> T.StructType:
+    return T.StructType([T.StructField("grp", core.schema["grp"].dataType, False),
+                         T.StructField("ord", T.LongType(), False)])
+
+
+def _write_coreset(core: DataFrame) -> DataFrame:
+    return write_job_table(core, "coreset")
+
+
+def coreset_kcenter_outliers(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                             alpha: float = 2.0) -> DataFrame:
+    """Two-round coreset k-center with outliers: the chosen centers (original ids) in selection order."""
+    pts = pickup_points(spark, data_dir)
+    core = _write_coreset(_coreset(pts, k, z, buckets))
+    res, ids = _fit_coreset(core, k, z, alpha, k + z + 1)
+    r = res[0]
+    rows = [(i, int(ids[(0, o)]), _vec(c), float(r.final_radius), int(r.guesses)) for i, (o, c) in enumerate(r.centers)]
+    return spark.createDataFrame(
+        rows, "center_idx int, point_id bigint, vec array<double>, final_radius double, guesses int")
+
+
+def _coreset_run(spark: SparkSession, pts: DataFrame, k: int, z: int, buckets: int, alpha: float, n: int):
+    _validate(k, z, alpha, n)
+    if buckets < 1:
+        raise ValueError("the number of buckets must be at least 1")
+    t0 = time.time()
+    core = _write_coreset(_coreset(pts, k, z, buckets))
+    size = core.count()
+    log.info("round 1 (coresets): %.2fs, %d rows", time.time() - t0, size)
+    t0 = time.time()
+    res, ids = _fit_coreset(core, k, z, alpha, k + z + 1)
+    log.info("round 2 (weighted cover): %.2fs", time.time() - t0)
+    r = res[0]
+    log.info("centers in selection order: %s", [ids[(0, o)] for o, _ in r.centers])
+    return r, size
+
+
+def coreset_kcenter_report(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                           alpha: float = 2.0) -> DataFrame:
+    """End-to-end coreset clustering with its unweighted objective over all valid points."""
+    pts = pickup_points(spark, data_dir).persist()
+    n = pts.count()
+    r, size = _coreset_run(spark, pts, k, z, buckets, alpha, n)
+    obj = _summary_objective(spark, pts, r, z, n)
+    pts.unpersist()
+    return spark.createDataFrame(
+        [(n, k, z, buckets, size, float(r.initial_radius), float(r.final_radius), int(r.guesses), obj)],
+        "n bigint, k int, z int, buckets int, coreset_size bigint, initial_radius double, final_radius double, "
+        "guesses int, objective double")
+
+
+def kcenter_assignments(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                        alpha: float = 2.0) -> DataFrame:
+    """Every valid point labelled with its nearest fitted center; the z farthest are outliers."""
+    pts = pickup_points(spark, data_dir).persist()
+    n = pts.count()
+    r, _ = _coreset_run(spark, pts, k, z, buckets, alpha, n)
+    near = distance.nearest(pts, _centers_df(spark, r), DIMS).select(
+        "point_id", "center_idx", F.sqrt("sq_dist").alias("dist"))
+    labelled = write_job_table(near, "nearest-center")
+    outliers = labelled.orderBy(F.desc("dist"), F.asc("point_id")).limit(z).select(
+        "point_id", F.lit(True).alias("is_outlier"))
+    out = labelled.join(F.broadcast(outliers) if z <= 1_000_000 else outliers, "point_id", "left").select(
+        "point_id", "center_idx", "dist", F.coalesce("is_outlier", F.lit(False)).alias("is_outlier"))
+    result = write_job_table(out, "labelled-points")
+    pts.unpersist()
+    return result
+
+
+def _objectives(points: DataFrame, results: dict, zs: dict, dims: int, group_col: str | None = None,
+                padded: bool = False) -> dict:
+    """Per run: (z+1)-th largest distance from a point of its group to the run's nearest center.
+
+    Centers of all runs (at most k each) travel as one small table; each point
+    meets the runs of its own group only.
+    """
+    spark = points.sparkSession
+    gtype = points.schema[group_col].dataType if group_col else T.IntegerType()
+    point_t = T.StructType([T.StructField(c, T.DoubleType(), True) for c in coord_names(dims)])
+    schema = T.StructType([T.StructField("run", T.IntegerType(), False), T.StructField("g", gtype, True),
+                           T.StructField("zz", T.IntegerType(), False), T.StructField("cs", T.ArrayType(point_t))])
+    keys = list(results)
+    rows = [(i, results[key][0], zs[key], [tuple(list(c) + [None] * (dims - len(c))) for _, c in results[key][1].centers])
+            for i, key in enumerate(keys)]
+    runs_df = spark.createDataFrame(rows, schema)
+    p = with_coords(points, dims)
+    key = F.col(group_col) if group_col else F.lit(None).cast(gtype)
+    p = p.select(key.alias("g"), *coord_names(dims))
+    cond = F.col("g").eqNullSafe(F.col("rg"))
+    j = p.join(F.broadcast(runs_df.withColumnRenamed("g", "rg")), cond)
+    from corespan.functions.geometry import sq_dist_cols
+
+    near = F.aggregate("cs", F.lit(float("inf")), lambda acc, c: F.least(
+        acc, sq_dist_cols([F.col(x) for x in coord_names(dims)], [c[x] for x in coord_names(dims)], padded=padded)))
+    d = j.select("run", "zz", near.alias("sq_dist"))
+    zmax = max(zs.values()) + 1
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("run").orderBy(F.desc("sq_dist"))
+    top = d.withColumn("rn", F.row_number().over(w)).filter(F.col("rn") <= zmax).filter(F.col("rn") == F.col("zz") + 1)
+    return {keys[r["run"]]: float(r["v"]) for r in top.select("run", F.sqrt("sq_dist").alias("v")).collect()}
+
+
+def kcenter_parameter_sweep(spark: SparkSession, data_dir: str, ks=(6, 12, 18), zs=(0, 200, 1000),
+                            buckets: int = 16, alpha: float = 2.0) -> DataFrame:
+    """Coreset clustering for every (k, z) with z < n: one summary row per run.
+
+    All runs share one farthest-first traversal per bucket (a run's picks are a
+    prefix of the longest traversal) and move through the cover together.
+    """
+    pts = pickup_points(spark, data_dir).persist()
+    n = pts.count()
+    grid_runs = [(k, z) for k in ks for z in zs if z < n]
+    if not grid_runs:
+        return spark.createDataFrame([], "k int, z int, initial_radius double, final_radius double, guesses int, "
+                                         "centers int, objective double")
+    for k, z in grid_runs:
+        _validate(k, z, alpha, n)
+    spec = [(i, k + z + 1) for i, (k, z) in enumerate(grid_runs)]
+    core = write_job_table(_picks(pts, spec, buckets, DIMS), "coresets")
+    core = core.withColumn("grp", F.col("run"))
+    stride = max(m for _, m in spec)
+    runs = {i: RunParams(k, z, alpha) for i, (k, z) in enumerate(grid_runs)}
+    res, _ = _fit_coreset(core, 0, 0, alpha, stride, group_runs=runs)
+    objs = _objectives(pts, {i: (None, res[i]) for i in res}, {i: grid_runs[i][1] for i in res}, DIMS)
+    rows = [(k, z, float(res[i].initial_radius), float(res[i].final_radius), int(res[i].guesses),
+             len(res[i].centers), objs[i]) for i, (k, z) in enumerate(grid_runs)]
+    pts.unpersist()
+    return spark.createDataFrame(rows, "k int, z int, initial_radius double, final_radius double, guesses int, "
+                                       "centers int, objective double")
+
+
+# ---------------------------------------------------------------- point-file jobs
+
+def point_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid points of every raw point file: ``file_name, point_id, vec, weight``."""
+    return parse_point_lines(read_table(spark, data_dir, "point_feed"))
+
+
+def _per_file(spark: SparkSession, data_dir: str, k: int, z: int, alpha: float, buckets: int | None) -> DataFrame:
+    RunParams(k, z, alpha).validate()
+    pts = write_job_table(point_files(spark, data_dir).withColumn("dims", F.size("vec")), "file-points")
+    stats = pts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.max("dims").alias("dims")).collect()
+    files = {r["file_name"]: (int(r["n"]), int(r["dims"])) for r in stats if r["n"] > z}
+    schema = ("file_name string, dims int, n bigint, initial_radius double, final_radius double, guesses int, "
+              "centers int, objective double")
+    if not files:
+        return spark.createDataFrame([], schema)
+    dmax = max(d for _, d in files.values())
+    padded = len({d for _, d in files.values()}) > 1
+    mine = pts.filter(F.col("file_name").isin(list(files)))
+    gdims = {f: d for f, (_, d) in files.items()}
+    runs = {f: RunParams(k, z, alpha) for f in files}
+    if buckets is None:
+        res = cover(cover_input(mine, dmax, grp="file_name"), runs, dmax, padded=padded, group_dims=gdims)
+    else:
+        src = with_coords(mine, dmax).select(F.col("file_name").alias("grp"), "point_id", *coord_names(dmax))
+        core = cs_ops.farthest_first(src, [(0, k + z + 1)], buckets, dmax)
+        core = write_job_table(core, "file-coresets")
+        res, _ = _fit_coreset(core, k, z, alpha, k + z + 1, dims=dmax, group_runs=runs, padded=padded,
+                              group_dims=gdims)
+    objs = _objectives(mine, {f: (f, res[f]) for f in res}, {f: z for f in res}, dmax, group_col="file_name",
+                       padded=padded)
+    rows = [(f, gdims[f], files[f][0], float(res[f].initial_radius), float(res[f].final_radius),
+             int(res[f].guesses), len(res[f].centers), objs[f]) for f in res]
+    return spark.createDataFrame(rows, schema)
+
+
+def point_file_kcenter(spark: SparkSession, data_dir: str, k: int = 5, z: int = 10, buckets: int = 4,
+                       alpha: float = 2.0) -> DataFrame:
+    """Coreset clustering of every raw point file on its own, in its own dimension."""
+    return _per_file(spark, data_dir, k, z, alpha, buckets)
+
+
+def point_file_kcenter_sequential(spark: SparkSession, data_dir: str, k: int = 5, z: int = 10,
+                                  alpha: float = 0.0) -> DataFrame:
+    """The weighted cover with unit weights on every raw point file, in its own dimension."""
+    return _per_file(spark, data_dir, k, z, alpha, None)
+
+
+def load_point_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed points of every valid point-file line."""
+    return point_files(spark, data_dir)
+
+
+def invalid_point_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point-file line that is not a valid point of its file's dimension, with the reason."""
+    from corespan.sources.point_feed import invalid_point_lines
+
+    return invalid_point_lines(read_table(spark, data_dir, "point_feed"))
