@@ -471,3 +471,106 @@ def invalid_point_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     from corespan.sources.point_feed import invalid_point_lines
 
     return invalid_point_lines(read_table(spark, data_dir, "point_feed"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# used by the tests to check the jobs above.
+
+_VALID_POINTS = """
+SELECT point_id, vec, weight, vec[1] AS x, vec[2] AS y FROM pickup_points
+WHERE vec IS NOT NULL AND len(vec) = 2 AND vec[1] IS NOT NULL AND vec[2] IS NOT NULL
+  AND isfinite(vec[1]) AND isfinite(vec[2])
+"""
+
+_DEPOTS = f"""
+SELECT CAST(row_number() OVER (ORDER BY point_id) - 1 AS INTEGER) AS center_idx, point_id AS center_id, x, y
+FROM ({_VALID_POINTS}) WHERE weight >= 50
+"""
+
+_SQ = "((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y))"
+
+PAIRWISE_DISTANCES_SQL = f"""
+SELECT p.point_id, d.center_id AS depot_id, {_SQ} AS sq_dist, sqrt({_SQ}) AS dist
+FROM ({_VALID_POINTS}) p, ({_DEPOTS}) d
+"""
+
+RADIUS_JOIN_SQL = f"""
+SELECT p.point_id AS left_id, d.point_id AS right_id, sqrt({_SQ}) AS dist
+FROM ({_VALID_POINTS}) p JOIN ({_VALID_POINTS}) d
+  ON d.x BETWEEN p.x - 0.001 AND p.x + 0.001 AND d.y BETWEEN p.y - 0.001 AND p.y + 0.001
+WHERE {_SQ} <= CAST(0.0001 AS DOUBLE) * CAST(0.0001 AS DOUBLE)
+"""
+
+_NEAREST = f"""
+SELECT point_id, weight, center_idx, center_id, sq FROM (
+  SELECT p.point_id, p.weight, d.center_idx, d.center_id, {_SQ} AS sq,
+         row_number() OVER (PARTITION BY p.point_id ORDER BY {_SQ}, d.center_idx) AS rn
+  FROM ({_VALID_POINTS}) p, ({_DEPOTS}) d) WHERE rn = 1
+"""
+
+NEAREST_CENTER_SQL = f"SELECT point_id, center_idx, center_id, sqrt(sq) AS dist FROM ({_NEAREST})"
+
+UNCOVERED_POINTS_SQL = f"""
+SELECT p.point_id, p.weight FROM ({_VALID_POINTS}) p
+WHERE NOT EXISTS (SELECT 1 FROM ({_DEPOTS}) d WHERE {_SQ} <= CAST(0.02 AS DOUBLE) * CAST(0.02 AS DOUBLE))
+"""
+
+FARTHEST_POINTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY sqrt(sq) DESC, point_id) AS INTEGER) AS rank, point_id, sqrt(sq) AS dist
+FROM ({_NEAREST}) ORDER BY sqrt(sq) DESC, point_id LIMIT 200
+"""
+
+CENTER_WEIGHTS_SQL = f"""
+SELECT d.center_idx, d.center_id, CAST(coalesce(a.points, 0) AS BIGINT) AS points,
+       CAST(coalesce(a.weight_sum, 0) AS BIGINT) AS weight_sum
+FROM ({_DEPOTS}) d LEFT JOIN (SELECT center_idx, count(*) AS points, sum(weight) AS weight_sum
+                              FROM ({_NEAREST}) GROUP BY center_idx) a ON d.center_idx = a.center_idx
+"""
+
+KCENTER_OBJECTIVE_SQL = f"SELECT sqrt(sq) AS objective FROM ({_NEAREST}) ORDER BY sq DESC LIMIT 1 OFFSET 200"
+
+BALL_WEIGHTS_SQL = f"""
+SELECT p.point_id, CAST(sum(d.weight) AS BIGINT) AS ball_weight
+FROM ({_VALID_POINTS}) p JOIN ({_VALID_POINTS}) d
+  ON d.x BETWEEN p.x - 0.001 AND p.x + 0.001 AND d.y BETWEEN p.y - 0.001 AND p.y + 0.001
+WHERE {_SQ} <= CAST(0.0002 AS DOUBLE) * CAST(0.0002 AS DOUBLE)
+GROUP BY p.point_id
+"""
+
+REPARTITION_BALANCED_SQL = f"""
+SELECT CAST(b.bucket AS INTEGER) AS bucket, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM range(16) b(bucket) LEFT JOIN (
+  SELECT ((point_id % 16) + 16) % 16 AS bucket, count(*) AS n FROM ({_VALID_POINTS}) GROUP BY 1) c
+ON b.bucket = c.bucket
+"""
+
+INITIAL_RADIUS_SQL = f"""
+WITH first AS (SELECT x, y, min(point_id) AS o FROM ({_VALID_POINTS}) GROUP BY x, y ORDER BY o LIMIT 213)
+SELECT coalesce(sqrt(min((p.x - d.x) * (p.x - d.x) + (p.y - d.y) * (p.y - d.y))) / 2, 0.0) AS initial_radius
+FROM first p JOIN first d ON p.o < d.o
+"""
+
+_POINT_LINES = r"""
+SELECT line_id, file_name, line_no, string_split(line, ',') AS f,
+       TRY_CAST(regexp_extract(file_name, '^.*-d([0-9]+)', 1) AS INTEGER) AS dims
+FROM point_feed
+"""
+
+_NUM = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+_POINT_CHECKED = f"""
+SELECT *, CASE
+    WHEN dims IS NULL OR len(f) <> dims THEN 'dimension'
+    WHEN NOT coalesce(list_bool_and(list_transform(f, lambda x:
+         regexp_matches(trim(x, ' \t'), {_NUM}) AND coalesce(isfinite(TRY_CAST(trim(x, ' \t') AS DOUBLE)), false))),
+         false) THEN 'value'
+  END AS reason
+FROM ({_POINT_LINES})
+"""
+
+LOAD_POINT_FEED_SQL = f"""
+SELECT file_name, line_no AS point_id, list_transform(f, lambda x: CAST(trim(x, ' \t') AS DOUBLE)) AS vec,
+       CAST(1 AS BIGINT) AS weight
+FROM ({_POINT_CHECKED}) WHERE reason IS NULL
+"""
+
+INVALID_POINT_ROWS_SQL = f"SELECT line_id, file_name, line_no, reason FROM ({_POINT_CHECKED}) WHERE reason IS NOT NULL"
