@@ -208,3 +208,17 @@ RETAIL_POPULARITY_LISTING_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS position, product_id, popularity
 FROM (SELECT product_id, CAST(count(*) AS BIGINT) AS popularity FROM ({_FEED_PAIRS}) GROUP BY product_id)
 """
+
+
+def approx_product_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product popularity with sketched distinct-buyer counts (one sketch per product)."""
+    from corespan.operators.sketches import approx_popularity
+
+    return approx_popularity(_lines(spark, data_dir))
+
+
+def approx_country_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched number of distinct purchase pairs per country."""
+    from corespan.operators.sketches import approx_pairs_by_country
+
+    return approx_pairs_by_country(_lines(spark, data_dir))

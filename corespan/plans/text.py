@@ -106,3 +106,10 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM text_lines) AS documents,
        CASE WHEN count(*) > 0 THEN CAST(sum(length(word)) AS DOUBLE) / count(*) END AS mean_word_length
 FROM ({WORD_COUNT_SQL})
 """
+
+
+def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched number of distinct words in the corpus."""
+    from corespan.operators.sketches import approx_vocabulary
+
+    return approx_vocabulary(_docs(spark, data_dir))
