@@ -292,8 +292,10 @@ def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
     """
     spark = base.sparkSession
     kd = grid.key_dims(dims)
+    spans = [F.max(c) - F.min(c) for c in coord_names(kd)]
+    span = F.greatest(*spans) if len(spans) > 1 else spans[0]
     ext = {r["grp"]: r["e"] for r in base.filter(F.col("grp").isin(list(groups))).groupBy("grp").agg(
-        F.greatest(*[F.max(c) - F.min(c) for c in coord_names(kd)]).alias("e")).collect()}
+        span.alias("e")).collect()}
     rows = []
     for g in groups:
         rb = (1 + 2 * runs[g].alpha) * radius[g]
