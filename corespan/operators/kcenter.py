@@ -117,7 +117,7 @@ def _choose_m(rho: float, dims: int) -> int:
     """Grid subdivisions for ball sums, from the mean points per ball-sized cell seen by a point."""
     if dims > 2 or rho < 3:
         return 1
-    return int(max(1, min(24, round((2.5 * rho * rho) ** 0.2))))
+    return int(max(1, min(8, round((2.5 * rho * rho) ** 0.2))))
 
 
 def _fails_by_bound(loc: DataFrame, runs: dict, state: dict, dims: int) -> tuple[set, float]:
@@ -278,7 +278,6 @@ def _sq_py(a, b) -> float:
 
 
 TILE_FACTOR = 6.0
-TILES_PER_AXIS = 16
 
 
 def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
@@ -287,19 +286,15 @@ def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
     A tile holds its own locations (``home``) plus every location within the
     ball radius of the tile (on the first two coordinates), so the exact
     score of any home location can be computed from the tile alone.  Tiles
-    are at least ``TILE_FACTOR`` ball radii wide, so the halo adds a bounded
-    share of rows, and at most ``TILES_PER_AXIS`` tiles span the data.
+    are ``TILE_FACTOR`` ball radii wide, so the halo adds a bounded share of
+    rows; tiles are hashed over a fixed number of partitions.
     """
     spark = base.sparkSession
     kd = grid.key_dims(dims)
-    spans = [F.max(c) - F.min(c) for c in coord_names(kd)]
-    span = F.greatest(*spans) if len(spans) > 1 else spans[0]
-    ext = {r["grp"]: r["e"] for r in base.filter(F.col("grp").isin(list(groups))).groupBy("grp").agg(
-        span.alias("e")).collect()}
     rows = []
     for g in groups:
         rb = (1 + 2 * runs[g].alpha) * radius[g]
-        side = max(TILE_FACTOR * rb, (ext.get(g) or 0.0) / TILES_PER_AXIS)
+        side = TILE_FACTOR * rb
         rows.append((g, side if side > 0 else 1.0, rb * (1 + REACH_MARGIN)))
     params = F.broadcast(spark.createDataFrame(
         rows, _grp_schema(base, [("tside", T.DoubleType()), ("halo", T.DoubleType())])))
@@ -317,8 +312,9 @@ def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
     home = (F.col("ux") == F.col("tx")) & (F.col("uy") == F.col("ty"))
     t = t.filter(home | (gap <= F.col("halo") * F.col("halo"))).withColumn("home", home)
     cs = coord_names(dims)
+    parts = max(8, 2 * spark.sparkContext.defaultParallelism)
     return t.select("grp", F.col("ux").alias("tx"), F.col("uy").alias("ty"), "home", "ord", *cs, "w", "s").repartition(
-        "grp", "tx", "ty")
+        parts, "grp", "tx", "ty")
 
 
 def _tile_kernel(groups_info: dict, dims: int):
@@ -341,6 +337,54 @@ def _tile_kernel(groups_info: dict, dims: int):
             acc = acc + diff * diff
         return acc
 
+    def ball_sums_local(cand, tp, tw, sq_limit, side, d):
+        """Per candidate, the weight of targets within the radius: a grid join on 2-D cells.
+
+        Targets are sorted by cell; each candidate meets only the targets of
+        its 3x3 neighbouring cells, so the work follows the number of nearby
+        pairs rather than candidates x targets.
+        """
+        out = np.zeros(len(cand), dtype=np.int64)
+        if not len(cand) or not len(tp):
+            return out
+        kd = 2 if d >= 2 else 1
+
+        def cells(pts):
+            cx = np.floor(pts[:, 0] / side).astype(np.int64)
+            cy = np.floor(pts[:, 1] / side).astype(np.int64) if kd == 2 else np.zeros(len(pts), dtype=np.int64)
+            return cx, cy
+
+        tx, ty = cells(tp)
+        key = tx * (1 << 32) + ty
+        order = np.argsort(key, kind="stable")
+        skey, stp, stw = key[order], tp[order], tw[order]
+        cx, cy = cells(cand)
+        for dx in (-1, 0, 1):
+            for dy in ((-1, 0, 1) if kd == 2 else (0,)):
+                k = (cx + dx) * (1 << 32) + (cy + dy)
+                lo = np.searchsorted(skey, k, side="left")
+                hi = np.searchsorted(skey, k, side="right")
+                n = hi - lo
+                total = int(n.sum())
+                if total == 0:
+                    continue
+                for s0 in range(0, len(cand), 65536):
+                    nn = n[s0:s0 + 65536]
+                    if not nn.sum():
+                        continue
+                    owner = np.repeat(np.arange(s0, s0 + len(nn)), nn)
+                    starts = np.repeat(lo[s0:s0 + 65536], nn)
+                    offs = np.arange(len(owner)) - np.repeat(np.cumsum(nn) - nn, nn)
+                    tj = starts + offs
+                    diff = cand[owner, 0] - stp[tj, 0]
+                    acc = diff * diff
+                    for i in range(1, d):
+                        diff = cand[owner, i] - stp[tj, i]
+                        acc = acc + diff * diff
+                    hit = acc <= sq_limit
+                    out += np.bincount(owner[hit], weights=stw[tj[hit]], minlength=len(cand)).astype(np.int64)
+        return out
+
     def near_any(pts, centers, d, limit):
         hit = np.zeros(len(pts), dtype=bool)
         for c in centers:
@@ -369,17 +413,7 @@ def _tile_kernel(groups_info: dict, dims: int):
                 keep = (tw > 0) & ~near_any(tp, info["centers"], d, info["sc"]) & near_any(
                     tp, info["centers"], d, info["reach_t2"])
                 tp, tw = tp[keep], tw[keep]
-                ap = hp[aff]
-                sums = np.zeros(len(aff), dtype=np.int64)
-                step = max(1, 4_000_000 // max(len(tp), 1))
-                for s0 in range(0, len(aff), step):
-                    blk = ap[s0:s0 + step]
-                    diff = blk[:, None, 0] - tp[None, :, 0]
-                    acc = diff * diff
-                    for i in range(1, d):
-                        diff = blk[:, None, i] - tp[None, :, i]
-                        acc = acc + diff * diff
-                    sums[s0:s0 + step] = ((acc <= info["sb"]) * tw[None, :]).sum(axis=1)
+                sums = ball_sums_local(hp[aff], tp, tw, info["sb"], info["side"], d)
                 score[aff] = sums
             ords = home["ord"].to_numpy()
             hs = np.nonzero(score > 0)[0]
@@ -439,6 +473,7 @@ def _greedy_round_set(spark, loc, groups, runs, state, dims, m, padded, batch=Tr
             reach = (rb + rc) * (1 + REACH_MARGIN)
             reach_t = (2 * rb + rc) * (1 + REACH_MARGIN)
             info[g] = {"centers": [c for _, c in centers[g]], "sc": rc * rc, "sb": rb * rb,
+                       "side": grid.cell_side(rb),
                        "reach2": reach * reach, "reach_t2": reach_t * reach_t, "q": max(p.k - len(centers[g]), 1) if batch else 1,
                        "dims": (group_dims or {}).get(g, dims)}
         t0 = time.time()
