@@ -54,6 +54,10 @@ log = logging.getLogger("corespan")
 
 REACH_MARGIN = 1e-6
 
+# Radii tried together per run: each guess starts afresh, so the first
+# successful one of a batch is the first successful one overall.
+GUESS_BATCH = 3
+
 
 @dataclass(frozen=True)
 class RunParams:
@@ -210,63 +214,56 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
     state = {g: CoverResult(initial_radius=r0[g], final_radius=r0[g], total_weight=int(totals[g][0]))
              for g in runs}
     active = [g for g in runs]
-    try:
-        while active:
-            cur = {g: state[g] for g in active}
+    map_schema = T.StructType([T.StructField("grp", loc.schema["grp"].dataType, False),
+                               T.StructField("ig", T.IntegerType(), False)])
+    while active:
+        # Internal runs: the next GUESS_BATCH radii of every open run, evaluated together.
+        iruns, istate, owner, idims = {}, {}, {}, {}
+        for g in active:
+            r = state[g].final_radius
+            for j in range(GUESS_BATCH):
+                ig = len(iruns)
+                iruns[ig] = runs[g]
+                istate[ig] = CoverResult(initial_radius=r0[g], final_radius=r, total_weight=state[g].total_weight)
+                owner[ig] = (g, j)
+                idims[ig] = (group_dims or {}).get(g, dims)
+                r = r * 2
+        mapping = spark.createDataFrame([(g, ig) for ig, (g, _) in owner.items()], map_schema)
+        iloc = loc.join(F.broadcast(mapping), "grp").select(F.col("ig").alias("grp"), *[c for c in loc.columns
+                                                                                        if c != "grp"])
+        t0 = time.time()
+        failing, rho = _fails_by_bound(iloc, iruns, istate, dims)
+        log.info("bound test %.2fs: %d of %d guesses fail", time.time() - t0, len(failing), len(istate))
+        greedy = [ig for ig in iruns if ig not in failing]
+        wz, centers = {}, {}
+        if greedy:
+            alpha_scale = max(((1 + 2 * iruns[ig].alpha) / (3 + 4 * iruns[ig].alpha)) ** 2 for ig in greedy)
+            m = _choose_m(rho * alpha_scale, dims)
             t0 = time.time()
-            failing, rho = _fails_by_bound(loc, runs, cur, dims)
-            log.info("bound test %.2fs: %d of %d guesses fail", time.time() - t0, len(failing), len(cur))
-            for g in failing:
-                state[g].guesses += 1
-                state[g].final_radius *= 2
-            greedy = [g for g in active if g not in failing]
-            if greedy:
-                alpha_scale = max(((1 + 2 * runs[g].alpha) / (3 + 4 * runs[g].alpha)) ** 2 for g in greedy)
-                m = _choose_m(rho * alpha_scale, dims)
-                t0 = time.time()
-                wz, centers, _ = _greedy_round_set(spark, loc, greedy, runs, state, dims, m, padded,
-                                                   group_dims=group_dims)
-                log.info("greedy %.2fs with m=%d for %d runs", time.time() - t0, m, len(greedy))
-                for g in greedy:
-                    st = state[g]
-                    st.guesses += 1
-                    st.centers = centers[g]
-                    st.uncovered_weight = wz[g]
-                    if wz[g] <= runs[g].z:
-                        active.remove(g)
-                    else:
-                        st.final_radius *= 2
-            log.info("cover: %d runs still open", len(active))
-    finally:
-        pass
+            wz, centers, _ = _greedy_round_set(spark, iloc, greedy, iruns, istate, dims, m, padded,
+                                               group_dims=idims)
+            log.info("greedy %.2fs with m=%d for %d guesses", time.time() - t0, m, len(greedy))
+        still = []
+        for g in active:
+            mine = sorted((j, ig) for ig, (gg, j) in owner.items() if gg == g)
+            done = False
+            for j, ig in mine:
+                st = state[g]
+                st.guesses += 1
+                if ig in wz and wz[ig] <= runs[g].z:
+                    st.final_radius = istate[ig].final_radius
+                    st.centers = centers[ig]
+                    st.uncovered_weight = wz[ig]
+                    done = True
+                    break
+            if not done:
+                state[g].final_radius = istate[mine[-1][1]].final_radius * 2
+                still.append(g)
+        active = still
+        log.info("cover: %d runs still open", len(active))
     return state
 
 
-def _coverage_tops(spark, loc, groups, runs, state, dims, m, padded) -> dict:
-    """Per run, the k largest weights within (3 + 4 alpha) r of one location, largest first.
-
-    No center covers more than its own value here, so k centers together
-    cover at most the sum of these k values.
-    """
-    rows = []
-    for g in groups:
-        p, r = runs[g], state[g].final_radius
-        rc = (3 + 4 * p.alpha) * r
-        rows.append((g, rc, rc * rc))
-    params = spark.createDataFrame(rows, _grp_schema(loc, [("radius", T.DoubleType()), ("sq_radius", T.DoubleType())]))
-    mine = loc.join(F.broadcast(params.select("grp")), "grp")
-    sums = ball_sums(mine.withColumn("cid", F.col("ord")).select("grp", "cid", *coord_names(dims)), mine, params,
-                     dims, m=m, cid="cid", padded=padded)
-    kmax = max(runs[g].k for g in groups)
-    order = Window.partitionBy("grp").orderBy(F.desc("s"), F.asc("cid"))
-    top = sums.withColumn("rn", F.row_number().over(order)).filter(F.col("rn") <= kmax).select("grp", "rn", "s")
-    out: dict = {g: [] for g in groups}
-    for r in sorted(top.collect(), key=lambda r: r["rn"]):
-        if len(out[r["grp"]]) < runs[r["grp"]].k:
-            out[r["grp"]].append(int(r["s"]))
-    return out
-
-
 def _sq_py(a, b) -> float:
     acc = 0.0
     for x, y in zip(a, b):
