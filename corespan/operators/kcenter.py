@@ -55,8 +55,11 @@ log = logging.getLogger("corespan")
 REACH_MARGIN = 1e-6
 
 # Radii tried together per run: each guess starts afresh, so the first
-# successful one of a batch is the first successful one overall.
+# successful one of a batch is the first successful one overall.  Batching
+# saves job overhead on small inputs; on large ones the larger radii of a
+# batch cost more than the overhead they save.
 GUESS_BATCH = 3
+GUESS_BATCH_MAX_LOCATIONS = 25_000
 
 
 @dataclass(frozen=True)
@@ -214,6 +217,7 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
     state = {g: CoverResult(initial_radius=r0[g], final_radius=r0[g], total_weight=int(totals[g][0]))
              for g in runs}
     active = [g for g in runs]
+    batch = GUESS_BATCH if sum(v[1] for v in totals.values()) <= GUESS_BATCH_MAX_LOCATIONS else 1
     map_schema = T.StructType([T.StructField("grp", loc.schema["grp"].dataType, False),
                                T.StructField("ig", T.IntegerType(), False)])
     while active:
@@ -221,7 +225,7 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
         iruns, istate, owner, idims = {}, {}, {}, {}
         for g in active:
             r = state[g].final_radius
-            for j in range(GUESS_BATCH):
+            for j in range(batch):
                 ig = len(iruns)
                 iruns[ig] = runs[g]
                 istate[ig] = CoverResult(initial_radius=r0[g], final_radius=r, total_weight=state[g].total_weight)
