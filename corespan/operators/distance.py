@@ -172,7 +172,7 @@ def _nearest_grid(points: DataFrame, centers: DataFrame, dims: int, keep: tuple[
         done.append(res.filter(sure).select(
             "point_id", *keep, F.col("_b.idx").cast("int").alias("center_idx"),
             F.col("_b.id").alias("center_id"), F.col("_b.d").alias("sq_dist")))
-        pending = res.filter(F.col("_b").isNull() | ~sure).drop("_b").checkpoint(eager=True)
+        pending = res.filter(F.col("_b").isNull() | ~sure).drop("_b").persist().checkpoint(eager=True)
         if pending.limit(1).count() == 0:
             break
         side *= 2

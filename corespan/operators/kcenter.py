@@ -21,17 +21,19 @@ Execution.  Points at one location share every score and every coverage
 decision, so the cover runs on distinct locations (weight summed, order = the
 first point there).  Several independent runs -- one per ``grp`` value -- move
 through their guesses together, so a parameter sweep or a per-file job costs
-the same number of Spark jobs as a single run.  Per guess:
+the same number of Spark jobs as a single run; on small inputs a few
+consecutive radii of each run are also tried together.  Per guess:
 
 * a cheap exact test first: with cells of side (3 + 4 alpha) r, no center can
   cover more than the weight of its 3x3 cell block, so if the uncovered weight
   left by the k best blocks still exceeds z the guess fails without a cover;
 * otherwise the ball weight of every location is computed once by a grid join
   (:func:`corespan.operators.distance.ball_sums`);
-* each round then rescores only the locations near a chosen center -- the only
-  ones whose score can have dropped -- and finds the best candidate and the
-  uncovered weight in one aggregation.  Centers (at most k per run) are the only
-  state kept on the driver.
+* the locations are laid out in tiles with halos, and each round is one scan
+  in which every tile rescores only its locations near a chosen center -- the
+  only ones whose score can have dropped -- and reports its uncovered weight
+  and best candidates.  Centers (at most k per run) are the only state kept on
+  the driver.
 """
 
 from __future__ import annotations
@@ -206,7 +208,10 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
         p.validate()
     spark = points.sparkSession
     storage_root(spark)
-    loc = locations(points.filter(F.col("grp").isin(list(runs))), dims).checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint does not recompute the aggregation.
+    cached = locations(points.filter(F.col("grp").isin(list(runs))), dims).persist()
+    loc = cached.checkpoint(eager=True)
+    cached.unpersist()
     totals = {r["grp"]: (r["W"], r["n"], r["neg"]) for r in
               loc.groupBy("grp").agg(F.sum("w").alias("W"), F.count(F.lit(1)).alias("n"),
                                      F.sum(F.when(F.col("w") < 0, 1).otherwise(0)).alias("neg")).collect()}
@@ -456,7 +461,8 @@ def _greedy_round_set(spark, loc, groups, runs, state, dims, m, padded, batch=Tr
     base = ball_sums(mine.withColumn("cid", F.col("ord")), mine, params, dims, m=m, cid="cid",
                      padded=padded).drop("cid")
     t0 = time.time()
-    tiles = _tiles(base, groups, runs, radius, dims).checkpoint(eager=True)
+    tiles = _tiles(base, groups, runs, radius, dims).persist()
+    tiles.count()
     log.info("ball weights and tiles %.2fs", time.time() - t0)
     out_schema = T.StructType([
         T.StructField("grp", loc.schema["grp"].dataType), T.StructField("rn", T.IntegerType()),
@@ -510,6 +516,7 @@ def _greedy_round_set(spark, loc, groups, runs, state, dims, m, padded, batch=Tr
                 accepted.append(pt)
             still.append(g)
         live = still
+    tiles.unpersist()
     return wz, centers, trace
 
 
