@@ -19,7 +19,7 @@ from corespan.operators import coreset as cs_ops
 from corespan.operators import distance
 from corespan.operators.kcenter import RunParams, cover, greedy_at_radius, initial_radii, locations
 from corespan.operators.ranking import top_k, with_position
-from corespan.session import read_table, write_job_table
+from corespan.session import read_table, spread, write_job_table
 from corespan.sources.point_feed import parse_point_lines
 from corespan.sources.points import bucket_counts, bucketize, valid_points
 
@@ -33,7 +33,8 @@ DIMS = 2
 
 def pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pickup points: ``point_id, vec, weight``."""
-    return valid_points(read_table(spark, data_dir, "pickup_points"), DIMS).select("point_id", "vec", "weight")
+    pts = valid_points(read_table(spark, data_dir, "pickup_points"), DIMS).select("point_id", "vec", "weight")
+    return spread(pts)
 
 
 def depots(points: DataFrame) -> DataFrame:
