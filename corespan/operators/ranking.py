@@ -37,13 +37,11 @@ def with_position(df: DataFrame, order: list[Column], col: str = "position") ->
     A range-partitioned sort gives each partition a contiguous slice; a small
     table of per-partition counts turns local row numbers into global ones.
     """
-    spark = df.sparkSession
     sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
     local_w = Window.partitionBy("_part").orderBy(*order)
     local = sorted_df.withColumn("_local", F.row_number().over(local_w))
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    _ = spark
     return local.join(F.broadcast(offsets), "_part").select(
         *[c for c in df.columns], (F.col("_offset") + F.col("_local")).cast("long").alias(col))

@@ -8,7 +8,6 @@ cluster provides.  When that setting is missing and Spark runs in local mode
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,15 +65,6 @@ def write_job_table(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, new_folder(df.sparkSession, label))
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
