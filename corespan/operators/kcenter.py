@@ -319,7 +319,7 @@ def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
     t = t.filter(home | (gap <= F.col("halo") * F.col("halo"))).withColumn("home", home)
     cs = coord_names(dims)
     parts = max(8, 2 * spark.sparkContext.defaultParallelism)
-    return t.select("grp", F.col("ux").alias("tx"), F.col("uy").alias("ty"), "home", "ord", *cs, "w", "s").repartition(
+    return t.select("grp", F.col("ux").alias("tx"), F.col("uy").alias("ty"), "home", "ord", *cs, "w").repartition(
         parts, "grp", "tx", "ty")
 
 
@@ -391,6 +391,55 @@ def _tile_kernel(groups_info: dict, dims: int):
                     out += np.bincount(owner[hit], weights=stw[tj[hit]], minlength=len(cand)).astype(np.int64)
         return out
 
+    def cell_bounds(cand, tp, tw, side, d):
+        """Upper bound of each candidate's score: uncovered weight of its 3x3 cell block."""
+        kd = 2 if d >= 2 else 1
+        tx = np.floor(tp[:, 0] / side).astype(np.int64)
+        ty = np.floor(tp[:, 1] / side).astype(np.int64) if kd == 2 else np.zeros(len(tp), dtype=np.int64)
+        keys, inv = np.unique(tx * (1 << 32) + ty, return_inverse=True)
+        cw = np.bincount(inv, weights=tw)
+        cx = np.floor(cand[:, 0] / side).astype(np.int64)
+        cy = np.floor(cand[:, 1] / side).astype(np.int64) if kd == 2 else np.zeros(len(cand), dtype=np.int64)
+        ub = np.zeros(len(cand))
+        for dx in (-1, 0, 1):
+            for dy in ((-1, 0, 1) if kd == 2 else (0,)):
+                k = (cx + dx) * (1 << 32) + (cy + dy)
+                i = np.minimum(np.searchsorted(keys, k), len(keys) - 1)
+                ub += np.where(keys[i] == k, cw[i], 0.0)
+        return ub
+
+    def best_candidates(hp, ords, tp, tw, sq_limit, side, d, q):
+        """The q best home locations by exact score (ties to smaller order), with their scores.
+
+        Candidates are scored exactly in decreasing order of their cell bound
+        until no remaining bound can reach the q-th best score found.
+        """
+        if not len(hp) or not len(tp):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        ub = cell_bounds(hp, tp, tw, side, d)
+        order = np.lexsort((ords, -ub))
+        order = order[ub[order] > 0]
+        found_i, found_s = [], []
+        pos, chunk = 0, max(256, 4 * q)
+        while pos < len(order):
+            idx = order[pos:pos + chunk]
+            if len(found_s) >= q:
+                kth = np.sort(np.concatenate(found_s))[::-1][q - 1]
+                idx = idx[ub[idx] >= kth]
+                if not len(idx):
+                    break
+            found_i.append(idx)
+            found_s.append(ball_sums_local(hp[idx], tp, tw, sq_limit, side, d))
+            pos += chunk
+            chunk *= 2
+        if not found_i:
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        ii, ss = np.concatenate(found_i), np.concatenate(found_s)
+        pos_ok = ss > 0
+        ii, ss = ii[pos_ok], ss[pos_ok]
+        top = np.lexsort((ords[ii], -ss))[:q]
+        return ii[top], ss[top]
+
     def near_any(pts, centers, d, limit):
         hit = np.zeros(len(pts), dtype=bool)
         for c in centers:
@@ -410,26 +459,20 @@ def _tile_kernel(groups_info: dict, dims: int):
             hp = home[cs[:d]].to_numpy(dtype=np.float64)
             hw = home["w"].to_numpy()
             covered = near_any(hp, info["centers"], d, info["sc"])
-            score = home["s"].to_numpy().astype(np.int64).copy()
-            aff = np.nonzero(near_any(hp, info["centers"], d, info["reach2"]))[0]
-            if len(aff):
-                tg = part.drop_duplicates("ord")
-                tp = tg[cs[:d]].to_numpy(dtype=np.float64)
-                tw = tg["w"].to_numpy()
-                keep = (tw > 0) & ~near_any(tp, info["centers"], d, info["sc"]) & near_any(
-                    tp, info["centers"], d, info["reach_t2"])
-                tp, tw = tp[keep], tw[keep]
-                sums = ball_sums_local(hp[aff], tp, tw, info["sb"], info["side"], d)
-                score[aff] = sums
             ords = home["ord"].to_numpy()
-            hs = np.nonzero(score > 0)[0]
-            order = hs[np.lexsort((ords[hs], -score[hs]))][: info["q"]]
+            tg = part.drop_duplicates("ord")
+            tp = tg[cs[:d]].to_numpy(dtype=np.float64)
+            tw = tg["w"].to_numpy()
+            keep = (tw > 0) & ~near_any(tp, info["centers"], d, info["sc"])
+            tp, tw = tp[keep], tw[keep]
+            cand, score = best_candidates(hp, ords, tp, tw, info["sb"], info["side"], d, info["q"])
+            order = cand
             results.append(pd.DataFrame({"grp": [g], "rn": [0], "wz": [int(np.where(covered, 0, hw).sum())],
                                          "score": [-1], "ord": [-1], **{c: [np.nan] for c in cs}}))
             if len(order):
                 results.append(pd.DataFrame({
                     "grp": g, "rn": np.arange(1, len(order) + 1), "wz": 0,
-                    "score": score[order], "ord": ords[order],
+                    "score": score, "ord": ords[order],
                     **{c: home[c].to_numpy(dtype=np.float64)[order] for c in cs}}))
         if results:
             yield pd.concat(results, ignore_index=True)[["grp", "rn", "wz", "score", "ord", *cs]]
@@ -455,15 +498,11 @@ def _greedy_round_set(spark, loc, groups, runs, state, dims, m, padded, batch=Tr
     """
     radius = {g: state[g].final_radius for g in groups}
     cs = coord_names(dims)
-    sel = _state_frame(spark, loc, groups, {g: [] for g in groups}, runs, radius, dims)
-    params = sel.select("grp", "radius", "sq_radius")
-    mine = loc.join(F.broadcast(sel.select("grp")), "grp")
-    base = ball_sums(mine.withColumn("cid", F.col("ord")), mine, params, dims, m=m, cid="cid",
-                     padded=padded).drop("cid")
+    mine = loc.filter(F.col("grp").isin(list(groups)))
     t0 = time.time()
-    tiles = _tiles(base, groups, runs, radius, dims).persist()
+    tiles = _tiles(mine, groups, runs, radius, dims).persist()
     tiles.count()
-    log.info("ball weights and tiles %.2fs", time.time() - t0)
+    log.info("tiles %.2fs", time.time() - t0)
     out_schema = T.StructType([
         T.StructField("grp", loc.schema["grp"].dataType), T.StructField("rn", T.IntegerType()),
         T.StructField("wz", T.LongType()), T.StructField("score", T.LongType()), T.StructField("ord", T.LongType()),
