@@ -284,6 +284,7 @@ def _sq_py(a, b) -> float:
 
 
 TILE_FACTOR = 6.0
+PAIRS_PER_CHUNK = 4_000_000
 
 
 def _tiles(base: DataFrame, groups, runs, radius, dims) -> DataFrame:
@@ -374,12 +375,20 @@ def _tile_kernel(groups_info: dict, dims: int):
                 total = int(n.sum())
                 if total == 0:
                     continue
-                for s0 in range(0, len(cand), 65536):
-                    nn = n[s0:s0 + 65536]
+                ends = np.cumsum(n)
+                s0 = 0
+                while s0 < len(cand):
+                    # Bound the pairs expanded at once, whatever the cell populations.
+                    base_n = ends[s0 - 1] if s0 else 0
+                    e = int(np.searchsorted(ends, base_n + PAIRS_PER_CHUNK, side="right"))
+                    e = max(e, s0 + 1)
+                    nn = n[s0:e]
+                    seg = (s0, e)
+                    s0 = e
                     if not nn.sum():
                         continue
-                    owner = np.repeat(np.arange(s0, s0 + len(nn)), nn)
-                    starts = np.repeat(lo[s0:s0 + 65536], nn)
+                    owner = np.repeat(np.arange(seg[0], seg[1]), nn)
+                    starts = np.repeat(lo[seg[0]:seg[1]], nn)
                     offs = np.arange(len(owner)) - np.repeat(np.cumsum(nn) - nn, nn)
                     tj = starts + offs
                     diff = cand[owner, 0] - stp[tj, 0]
