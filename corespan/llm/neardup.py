@@ -6,13 +6,14 @@ together while they agree on the tokens chosen so far.  A node that has become
 small is compared exhaustively on short sketches; larger ones branch on.  Two
 sets of similarity s stay together through d branchings with probability s^d,
 so independent trees are repeated until a pair at the threshold is all but
-certain to meet.  Pairs that look close enough are confirmed on their full
-shingle sets, and confirmed links are joined into components.
+certain to meet.  Sketches that look close enough make up families, whose
+members are compared on their full shingle sets, and confirmed links are
+joined into components.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ TREES = 16
 DEPTH = 6
 LEAF = 192
 # A sketch compares one byte of each minimum.  Its estimate has a standard
-# deviation of 0.036 at a similarity of 0.8; pairs within four of them of the
-# threshold are confirmed, and ones that far above it need no second path.
+# deviation of 0.036 at a similarity of 0.8; pairs up to four of them below the
+# threshold are compared in full.
 SLACK = 0.14
 
 
@@ -107,61 +108,110 @@ def _leaves(classes: DataFrame) -> DataFrame:
     return cut
 
 
-def _close_pairs(ids: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, least: float) -> np.ndarray:
-    """Pairs of one node that may reach the similarity ``least``, as rows (a, b).
+Adjacency = Callable[[pa.Table], Callable[[int, int], np.ndarray]]
 
-    Members joined by estimates far above the threshold need one path between
-    them, not all their pairs; every pair nearer to the threshold is returned
-    unless such a path already joins it.
+
+def _sketches_close(least: float) -> Adjacency:
+    """Which members of a node may reach the similarity ``least``, by their sketches."""
+    def read(rows: pa.Table) -> Callable[[int, int], np.ndarray]:
+        sizes = rows["n_shingles"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, MINIMA)
+
+        def close(a: int, b: int) -> np.ndarray:
+            same = np.stack([(sketches[a:b] == own).mean(axis=1) for own in sketches[a:b]])
+            ratio = np.minimum.outer(sizes[a:b], sizes[a:b]) / np.maximum.outer(sizes[a:b], sizes[a:b])
+            return ((same - 1 / 256) / (1 - 1 / 256) >= least - SLACK) & (ratio >= least)
+
+        return close
+
+    return read
+
+
+def _sets_close(least: float) -> Adjacency:
+    """Which members of a group have full sets of similarity ``least`` or more."""
+    def read(rows: pa.Table) -> Callable[[int, int], np.ndarray]:
+        sets = rows["shingles"].combine_chunks()
+        values, bounds = sets.values.to_numpy(), sets.offsets.to_numpy()
+
+        def close(a: int, b: int) -> np.ndarray:
+            sizes = np.diff(bounds[a:b + 1])
+            _, place, count = np.unique(values[bounds[a]:bounds[b]], return_inverse=True, return_counts=True)
+            owner = np.repeat(np.arange(b - a), sizes)[count[place] > 1]
+            place = (np.cumsum(count > 1) - 1)[place[count[place] > 1]]
+            order = np.argsort(place, kind="stable")
+            owner, place = owner[order], place[order]
+            shared = np.zeros((b - a, b - a), np.float32)
+            columns = int(place[-1]) + 1 if len(place) else 0
+            for at in range(0, columns, 4096):
+                low, high = np.searchsorted(place, (at, at + 4096))
+                holds = np.zeros((b - a, min(4096, columns - at)), np.float32)
+                holds[owner[low:high], place[low:high] - at] = 1
+                shared += holds @ holds.T
+            return shared >= least * (np.add.outer(sizes, sizes) - shared) - 1e-6
+
+        return close
+
+    return read
+
+
+def _links(rows: DataFrame, adjacency: Adjacency) -> DataFrame:
+    """Links ``a``, ``b`` that hold the close members of each ``node`` together.
+
+    All pairs of a node are compared, but a group of n members that are close
+    directly or through each other gives n - 1 links, not all its pairs.
     """
-    same = np.empty((len(ids), len(ids)), np.float32)
-    for i, own in enumerate(sketches):
-        same[i] = (sketches == own).mean(axis=1)
-    estimate = (same - 1 / 256) / (1 - 1 / 256)
-    ratio = np.minimum.outer(sizes, sizes) / np.maximum.outer(sizes, sizes)
-    possible = (estimate >= least - SLACK) & (ratio >= least) & (ids[:, None] != ids[None, :])
-    sure = possible & (estimate >= min(least + SLACK, 0.97))
-    group, taken = np.arange(len(ids)), []
-    for i, j in zip(*np.nonzero(np.triu(sure))):
-        if group[i] != group[j]:
-            group[group == group[j]] = group[i]
-            taken.append((i, j))
-    i, j = np.nonzero(np.triu(possible & (group[:, None] != group[None, :])))
-    both = np.concatenate([np.array(taken, np.int64).reshape(-1, 2), np.stack([i, j], axis=1)])
-    return ids[both]
-
-
-def _candidates(leaves: DataFrame, classes: DataFrame, least: float) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of classes worth confirming."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def compare(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
-            ids = rows["member"].to_numpy()
-            sizes = rows["n_shingles"].to_numpy()
-            sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, MINIMA)
-            pairs = [_close_pairs(ids[a:b], sizes[a:b], sketches[a:b], least)
-                     for a, b in zip([0, *ends[:-1]], ends) if b - a > 1]
-            pairs = np.concatenate([np.zeros((0, 2), np.int64), *pairs])
-            pairs = np.unique(np.sort(pairs, axis=1), axis=0)
+        def compare(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+            ids, close, found = table["member"].to_numpy(), adjacency(table), []
+            for a, b in zip([0, *ends[:-1]], ends):
+                if b - a < 2:
+                    continue
+                near, left = close(a, b), np.ones(b - a, bool)
+                for root in range(b - a):
+                    reached = [root] if left[root] else []
+                    left[root] = False
+                    for i in reached:
+                        new = np.flatnonzero(near[i] & left)
+                        left[new] = False
+                        reached += new.tolist()
+                        found += [(ids[a + i], ids[a + j]) for j in new]
+            pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         rest = None
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = pa.concat_tables([rest, rows]) if rest is not None else rows
-            node = rows["node"].to_numpy()
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([rest, table]) if rest is not None else table
+            node = table["node"].to_numpy()
             ends = np.flatnonzero(node[1:] != node[:-1]) + 1
             if len(ends):
-                yield compare(rows.slice(0, ends[-1]), ends)
-                rows = rows.slice(ends[-1])
-            rest = rows
+                yield compare(table.slice(0, ends[-1]), ends)
+                table = table.slice(ends[-1])
+            rest = table
         if rest is not None and len(rest):
             yield compare(rest, np.array([len(rest)]))
 
-    rows = leaves.join(classes.select("member", "n_shingles", "sketch"), "member")
     together = rows.repartition("node").sortWithinPartitions("node")
     return together.mapInArrow(run, "a long, b long").distinct()
 
 
+def _confirmed(docs: DataFrame, leaves: DataFrame, families: DataFrame, width: int, least: float) -> DataFrame:
+    """Links between members of a family whose full sets are close enough.
+
+    A family small enough to be a leaf is compared as a whole, once.  Members
+    of larger ones meet again in the leaves of all trees.
+    """
+    sizes = families.groupBy("component").count()
+    sized = write_job_table(families.join(sizes, "component"), "family-members")
+    small = sized.where(F.col("count") <= LEAF).select(F.col("component").alias("node"), F.col("node").alias("member"))
+    large = sized.where(F.col("count") > LEAF).select(F.col("node").alias("member"))
+    groups = small.union(leaves.join(large, "member").select("node", "member"))
+    sets = write_job_table(
+        docs.select(F.col("doc_id").alias("member"), "text").join(families.select(F.col("node").alias("member")), "member")
+        .select("member", _sets(width)("text").alias("shingles")), "shingle-sets")
+    return _links(groups.join(sets, "member").select("node", "member", "shingles"), _sets_close(least))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -181,16 +231,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     classes = write_job_table(
         named.withColumnRenamed("doc_id", "member").join(first, ["set_key", "member"])
         .dropDuplicates(["member", "set_key"]), "shingle-classes")
-    pairs = write_job_table(_candidates(_leaves(classes), classes, least), "candidate-pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = write_job_table(docs.select("doc_id", "text").join(wanted, "doc_id")
-                           .select("doc_id", _sets(width)("text").alias("shingles")), "shingle-sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (pairs.join(left, "a").join(right, "b")
-             .where(shared >= F.lit(least) * (F.size("x") + F.size("y") - shared) - 1e-9).select("a", "b"))
+    leaves = write_job_table(_leaves(classes), "path-leaves")
+    possible = _links(leaves.join(classes.select("member", "n_shingles", "sketch"), "member"), _sketches_close(least))
+    links = _confirmed(docs, leaves, connected_components(possible), width, least)
 
     found = connected_components(links).withColumnRenamed("node", "member")
     named_classes = first.join(found, "member", "left").select(
