@@ -9,17 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer field: optional blanks, optional sign, decimal digits, optional blanks.
-INTEGER_FIELD = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
+INTEGER_FIELD = r"^[ \t]*[+-]?[0-9]+[ \t]*\z"
 
 # A decimal number: optional sign, digits with an optional point (or a point and
 # digits), optional exponent.  Applied after surrounding blanks are removed.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The order time as written by the shop: yyyy-MM-dd H:mm with a one- or two-digit hour.
-INVOICE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
+INVOICE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
 
 # Blanks around a numeric field.
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+_EDGE_BLANKS = r"^[ \t]+|[ \t]+\z"
 
 
 def strip_blanks(c: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corespan.session import write_job_table
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with ``rank`` 1..k.
@@ -34,14 +36,15 @@ def top_k_per_group(df: DataFrame, k: int, group: list[str], order: list[Column]
 def with_position(df: DataFrame, order: list[Column], col: str = "position") -> DataFrame:
     """Number all rows 1..n in ``order`` without moving them to one partition.
 
-    A range-partitioned sort gives each partition a contiguous slice; a small
-    table of per-partition counts turns local row numbers into global ones.
+    A range-partitioned sort gives each partition a contiguous slice.  The
+    slices are stored with their partition number before anything is counted:
+    sorting twice could draw other boundaries, and local numbers and offsets
+    would no longer fit together.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local_w = Window.partitionBy("_part").orderBy(*order)
-    local = sorted_df.withColumn("_local", F.row_number().over(local_w))
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    slices = write_job_table(df.orderBy(*order).withColumn("_part", F.spark_partition_id()), "sorted-slices")
+    counts = slices.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_part").select(
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return slices.withColumn("_local", local).join(offsets, "_part").select(
         *[c for c in df.columns], (F.col("_offset") + F.col("_local")).cast("long").alias(col))

@@ -98,23 +98,17 @@ def rank_products_per_country(pop_by_country: DataFrame, h: int) -> DataFrame:
 def country_summary(tx: DataFrame) -> DataFrame:
     """Per non-null country, and a total row with country null: purchase rows, pairs, products.
 
-    The pair and product counts come from the distinct pair table, which is
-    built once and aggregated twice (by country and in total).
+    Purchases are counted once per country, product and customer, and both
+    parts are sums over that table.  The total row is there even without a
+    qualifying purchase.
     """
-    buys = purchases(tx).select("country", "product_id", "customer_id")
-    rows = buys.groupBy("country").agg(F.count(F.lit(1)).alias("purchase_rows"))
-    total_rows = buys.groupBy(F.lit(0).alias("_k")).agg(F.count(F.lit(1)).alias("purchase_rows"))
-    triples = buys.distinct()
-    per_country = (triples.groupBy("country", "product_id").agg(F.count(F.lit(1)).alias("n"))
-                   .groupBy("country").agg(F.count(F.lit(1)).alias("products"), F.sum("n").alias("pairs")))
-    pairs_total = buys.select("product_id", "customer_id").distinct()
-    totals = pairs_total.groupBy(F.lit(0).alias("_k")).agg(
-        F.count(F.lit(1)).alias("pairs"), F.count_distinct("product_id").alias("products"))
-    countries = (rows.filter(F.col("country").isNotNull())
-                 .join(per_country, "country")
-                 .select("country", "purchase_rows", "pairs", "products"))
-    total = total_rows.join(totals, "_k").select(
-        F.lit(None).cast("string").alias("country"), "purchase_rows", "pairs", "products")
-    return countries.unionByName(total).select(
-        "country", F.col("purchase_rows").cast("long"), F.col("pairs").cast("long"),
-        F.col("products").cast("long"))
+    triples = purchases(tx).groupBy("country", "product_id", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = [F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("purchase_rows"),
+              F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("pairs"),
+              F.count(F.lit(1)).cast("long").alias("products")]
+    by_product = [F.sum("n").alias("n"), F.count(F.lit(1)).alias("pairs")]
+    countries = (triples.filter(F.col("country").isNotNull())
+                 .groupBy("country", "product_id").agg(*by_product).groupBy("country").agg(*counts))
+    total = (triples.groupBy("product_id", "customer_id").agg(F.sum("n").alias("n"))
+             .groupBy("product_id").agg(*by_product).agg(*counts))
+    return countries.unionByName(total.select(F.lit(None).cast("string").alias("country"), "*"))

@@ -1,13 +1,9 @@
 """Approximate distinct counts for large histories.
 
-Each group first gets a HyperLogLog++ estimate (``approx_count_distinct``):
-a fixed-size register array per group, merged before the shuffle by a
-register-wise maximum, so the estimate does not depend on partitioning or
-row order.  Register collisions make such sketches relatively least accurate
-for small groups, which are also the cheap ones to count exactly; groups whose
-estimate is below ``exact_below`` are therefore counted exactly.  The exact
-pass touches only the rows of small groups, at most ``exact_below`` distinct
-values per group.
+Every group gets one theta sketch in a single pass: the smallest hashes of its
+values, merged before the shuffle.  It counts exactly as long as a group has
+fewer distinct values than the sketch has room for, and within about 1% beyond
+that.  The estimate does not depend on partitioning or row order.
 """
 
 from __future__ import annotations
@@ -17,57 +13,33 @@ from pyspark.sql import functions as F
 
 from corespan.operators import retail, text
 
-# Relative standard deviation of the sketches, and the estimate below which a
-# group is counted exactly.
-GROUP_RSD = 0.01
-EXACT_BELOW = 2_000
-GLOBAL_RSD = 0.004
-GLOBAL_EXACT_BELOW = 20_000
+# Room for 2^14 hashes: a relative standard error of 0.8% for larger groups.
+LG_ENTRIES = 14
 
-# Small-group key lists up to this many rows are broadcast to the exact pass.
-BROADCAST_KEYS_MAX = 1_000_000
 
-
-def approx_distinct_by(df: DataFrame, keys: list[str], value: Column, out: str, rsd: float = GROUP_RSD,
-                       exact_below: int = EXACT_BELOW) -> DataFrame:
-    """``keys..., out``: estimated distinct ``value`` per group; exact for small groups."""
-    rows = df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull())
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("_v", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(*keys)
-    n_small = small.count()
-    small_side = F.broadcast(small) if n_small <= BROADCAST_KEYS_MAX else small
-    exact = (rows.join(small_side, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("_v").alias("_exact")))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias(out))
+def distinct_estimate(value: Column) -> Column:
+    """Aggregate: estimated number of distinct non-null values."""
+    return F.round(F.theta_sketch_estimate(F.theta_sketch_agg(value, LG_ENTRIES))).cast("long")
 
 
 def approx_popularity(tx: DataFrame, country: str = retail.ALL_COUNTRIES) -> DataFrame:
     """``product_id, popularity`` with an estimated number of distinct buyers per product."""
-    return approx_distinct_by(retail.purchases(tx, country), ["product_id"], F.col("customer_id"), "popularity")
+    return retail.purchases(tx, country).groupBy("product_id").agg(
+        distinct_estimate(F.col("customer_id")).alias("popularity"))
 
 
 def approx_pairs_by_country(tx: DataFrame) -> DataFrame:
     """``country, pairs``: estimated distinct (product, customer) purchase pairs per country.
 
-    A pair is sketched through a 64-bit hash of both columns, so no pair
-    table is built; small countries are counted exactly on the pair itself.
+    A pair is sketched through a 64-bit hash of both columns.
     """
     buys = retail.purchases(tx).filter(F.col("country").isNotNull())
-    rows = buys.select("country", F.struct("product_id", "customer_id").alias("_pair"),
-                       F.xxhash64("product_id", "customer_id").alias("_h"))
-    est = rows.groupBy("country").agg(F.approx_count_distinct("_h", GROUP_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("country")
-    exact = rows.join(F.broadcast(small), "country", "left_semi").groupBy("country").agg(
-        F.count_distinct("_pair").alias("_exact"))
-    return est.join(exact, "country", "left").select(
-        "country", F.coalesce("_exact", "_est").cast("long").alias("pairs"))
+    return buys.groupBy("country").agg(distinct_estimate(F.xxhash64("product_id", "customer_id")).alias("pairs"))
 
 
 def approx_vocabulary(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row: ``vocabulary`` = estimated number of distinct token strings."""
-    words = text._words(docs, text_col)
-    est = words.agg(F.approx_count_distinct("word", GLOBAL_RSD)).first()[0]
-    if est < GLOBAL_EXACT_BELOW:
-        return words.agg(F.count_distinct("word").cast("long").alias("vocabulary"))
-    return docs.sparkSession.createDataFrame([(int(est),)], "vocabulary bigint")
+    """One row: ``vocabulary`` = estimated number of distinct token strings.
+
+    Words are sketched through their 64-bit hashes, so the empty word counts too.
+    """
+    return text._words(docs, text_col).agg(distinct_estimate(F.xxhash64("word")).alias("vocabulary"))

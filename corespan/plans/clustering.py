@@ -19,7 +19,7 @@ from corespan.operators import coreset as cs_ops
 from corespan.operators import distance
 from corespan.operators.kcenter import RunParams, cover, greedy_at_radius, initial_radii, locations
 from corespan.operators.ranking import top_k, with_position
-from corespan.session import read_table, spread, write_job_table
+from corespan.session import new_folder, read_table, spread, write_job_table, write_table
 from corespan.sources.point_feed import parse_point_lines
 from corespan.sources.points import bucket_counts, bucketize, valid_points
 
@@ -463,8 +463,17 @@ def point_file_kcenter_sequential(spark: SparkSession, data_dir: str, k: int = 5
 
 
 def load_point_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed points of every valid point-file line."""
-    return point_files(spark, data_dir)
+    """Store the typed points of every valid line by file, and the invalid lines apart; return the points."""
+    return load_point_feed_tables(spark, data_dir)[0]
+
+
+def load_point_feed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the points, in one folder per file, and the invalid lines; return both read back."""
+    points = point_files(spark, data_dir)
+    folder = new_folder(spark, "points-by-file")
+    log.info("points by file: %s", folder)
+    stored = write_table(points.withColumn("file", F.col("file_name")), folder, ["file"]).select(points.columns)
+    return stored, write_job_table(invalid_point_rows(spark, data_dir), "invalid-point-lines")
 
 
 def invalid_point_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,8 +65,15 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_invoice_feed(spark: SparkSession, data_dir: str, on_error: str = "quarantine") -> DataFrame:
-    """Typed rows of the accepted ``invoice_feed`` lines (see :mod:`corespan.sources.invoice_feed`)."""
-    return parse_invoice_lines(read_table(spark, data_dir, "invoice_feed"), on_error=on_error)
+    """Write the typed and the quarantine table of the order-line feed; return the typed one.
+
+    With ``on_error="fail"`` the first bad line stops the job and there is no
+    quarantine (see :mod:`corespan.sources.invoice_feed`).
+    """
+    if on_error == "quarantine":
+        return load_invoice_feed_tables(spark, data_dir)[0]
+    feed = read_table(spark, data_dir, "invoice_feed")
+    return write_job_table(parse_invoice_lines(feed, on_error=on_error), "invoice-lines-typed")
 
 
 def invoice_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from corespan.operators import text
 from corespan.plans.checks import assert_same_table, report
 from corespan.session import read_table, write_job_table
+from corespan.sources.text_files import read_lines
 
 
 def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,21 @@ def vocabulary_stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_word_length")
 
 
+def word_count_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts of a folder of text files in which every line is a document.
+
+    Reports the number of documents and of distinct words and their mean
+    length; the counts are written and read back.
+    """
+    docs = read_lines(spark, path).select(F.col("line").alias("text"))
+    report("documents", docs.count())
+    counts = write_job_table(text.word_counts(docs), "word-count")
+    stats = text.vocabulary_stats(counts).first()
+    report("distinct words", stats["vocabulary"])
+    report("mean word length", stats["mean_word_length"])
+    return counts
+
+
 def word_statistics_report(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Documents, tokens, vocabulary and mean distinct-word length, in one row.
 

@@ -8,11 +8,14 @@ cluster provides.  When that setting is missing and Spark runs in local mode
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger("corespan")
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
@@ -61,8 +64,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_job_table(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a fresh folder named after ``label`` and read it back."""
-    return write_table(df, new_folder(df.sparkSession, label))
+    """Write ``df`` to a fresh folder named after ``label`` and read it back.
+
+    The folder is logged, so a table that a job keeps can be found again.
+    """
+    folder = new_folder(df.sparkSession, label)
+    log.info("%s: %s", label, folder)
+    return write_table(df, folder)
 
 
 def spread(df: DataFrame) -> DataFrame:

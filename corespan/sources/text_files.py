@@ -36,7 +36,7 @@ def read_lines(spark: SparkSession, path: str, strip_cr: bool = True) -> DataFra
     offsets = splits.select(
         "file_path", "block_start", "_first",
         F.coalesce(F.sum("_n").over(by_file), F.lit(0)).alias("_offset"))
-    line = F.regexp_replace("line", "\r$", "") if strip_cr else F.col("line")
+    line = F.regexp_replace("line", r"\r\z", "") if strip_cr else F.col("line")
     return rows.join(F.broadcast(offsets), ["file_path", "block_start"]).select(
         "file_path",
         (F.col("_offset") + F.col("_row") - F.col("_first")).alias("line_no"),
