@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 BLOCK_CHARS = 4_000_000
+DECODED_ROWS = 256
 BLOCK_WORDS = 10_000
 CACHE_WORDS = 400_000
 
@@ -261,8 +262,10 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = shared.value.tokens
         for arrays in batches:
-            yield pa.array([" ".join([tokens[i] for i in row.values.to_pylist() if i in tokens])
-                            if row.is_valid else "" for row in arrays], pa.string())
+            parts = [pa.array([" ".join(filter(None, map(tokens.get, row or ())))
+                               for row in arrays.slice(at, DECODED_ROWS).to_pylist()], pa.string())
+                     for at in range(0, len(arrays), DECODED_ROWS)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return df.withColumn(text, F.arrow_udf(run, "string")(F.col(f"`{ids}`")))

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(lowest, "a").where("b > a")
+        large = (both.where("b > a").join(lowest, "a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(

@@ -158,7 +158,8 @@ def _links(rows: DataFrame, adjacency: Adjacency) -> DataFrame:
     """Links ``a``, ``b`` that hold the close members of each ``node`` together.
 
     All pairs of a node are compared, but a group of n members that are close
-    directly or through each other gives n - 1 links, not all its pairs.
+    directly or through each other gives n - 1 links to its smallest member,
+    not all its pairs.  Nodes that repeat a group repeat its links, which count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compare(table: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
@@ -174,7 +175,9 @@ def _links(rows: DataFrame, adjacency: Adjacency) -> DataFrame:
                         new = np.flatnonzero(near[i] & left)
                         left[new] = False
                         reached += new.tolist()
-                        found += [(ids[a + i], ids[a + j]) for j in new]
+                    if len(reached) > 1:
+                        group = np.sort(ids[a + np.array(reached)])
+                        found += [(group[0], other) for other in group[1:]]
             pairs = np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 

@@ -70,9 +70,9 @@ def judge(pages: DataFrame, rules: list[Rule], otherwise: str = "allow", url: st
                 F.array_distinct(F.concat(F.split(host("_url"), r"\."), F.split(path("_url"), "/"))).alias("_tokens")),
         "urls")
     tokens = given.select("_url", "_place", F.explode("_tokens").alias("_token"))
-    filed = spark.createDataFrame(
+    filed = write_job_table(spark.createDataFrame(
         [(r.name, r.action, r.pattern, token) for r in dict.fromkeys(rules) for token in r.tokens],
-        "_rule string, _action string, _pattern string, _token string")
+        "_rule string, _action string, _pattern string, _token string"), "url-rule-tokens")
     seen = tokens.join(filed.select("_token").distinct(), "_token").groupBy("_token").count()
     rarest = (filed.join(seen, "_token", "left")
               .groupBy("_rule", "_action", "_pattern")
