@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +30,10 @@ from pyspark.sql import functions as F
 # the four separators U+001C to U+001F, which are ordinary symbols here.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = "\x1c\x1d\x1e\x1f"
-BLOCK_CHARS = 4_000_000
+BLOCK_CHARS = 1_000_000
 DECODED_ROWS = 256
 BLOCK_WORDS = 10_000
-CACHE_WORDS = 400_000
+CACHE_WORDS = 150_000
 
 
 def _byte_symbols() -> list[str]:
@@ -99,37 +100,36 @@ class Vocabulary:
         return ranks, rules
 
     @cached_property
-    def byte_ids(self) -> tuple[list[int], list[int]]:
-        """Ids of the 256 bytes inside a word, and at its end."""
+    def byte_ids(self) -> np.ndarray:
+        """Ids of the 256 bytes inside a word, then of the same bytes at its end."""
         ids, end = self.parsed["model"]["vocab"], self.parsed["model"]["end_of_word_suffix"] or ""
         symbols = _byte_symbols()
-        return [ids[s] for s in symbols], [ids[s + end] for s in symbols]
+        return np.array([ids[s] for s in symbols] + [ids[s + end] for s in symbols])
+
+    @cached_property
+    def byte_ranks(self) -> np.ndarray:
+        """Rank of each pair of single bytes, places as in ``byte_ids``; -1 where there is none."""
+        ranks, ids = self.merges[0], self.byte_ids.tolist()
+        return np.array([[ranks[a].get(b, -1) for b in ids] for a in ids], dtype=np.int32)
 
     def merge_words(self, words: list[str]) -> list[bytes]:
         """The ids of each non-empty word, as packed 32-bit integers."""
-        inner, last = self.byte_ids
         rank_of, rules = self.merges
-        symbols: list[int] = []
-        starts = []
-        for word in words:
-            starts.append(len(symbols))
-            data = word.encode()
-            symbols += [inner[b] for b in data]
-            symbols[-1] = last[data[-1]]
-        n = len(symbols)
-        following, preceding = list(range(1, n + 1)), list(range(-1, n - 1))
-        for start in starts:
-            following[start - 1] = preceding[start] = -1
-        following[n - 1] = -1
-
-        positions: dict[int, list[int]] = {}
-        for i, (a, b) in enumerate(zip(symbols, symbols[1:])):
-            rank = rank_of[a].get(b)
-            if rank is not None and following[i] >= 0:
-                if rank in positions:
-                    positions[rank].append(i)
-                else:
-                    positions[rank] = [i]
+        encoded = [word.encode() for word in words]
+        codes = np.frombuffer(b"".join(encoded), np.uint8).astype(np.int32)
+        ends = np.cumsum([len(data) for data in encoded])
+        codes[ends - 1] += 256
+        symbols = self.byte_ids[codes].tolist()
+        following, preceding = np.arange(1, len(codes) + 1), np.arange(-1, len(codes) - 1)
+        following[ends - 1] = preceding[np.append(0, ends[:-1])] = -1
+        following, preceding = following.tolist(), preceding.tolist()
+
+        found = self.byte_ranks[codes[:-1], codes[1:]]
+        found[ends[:-1] - 1] = -1  # the next byte belongs to another word
+        places = np.flatnonzero(found >= 0)
+        places = places[np.argsort(found[places], kind="stable")]
+        present, first = np.unique(found[places], return_index=True)
+        positions = {rank: at.tolist() for rank, at in zip(present.tolist(), np.split(places, first[1:]))}
         active = list(positions)
         heapq.heapify(active)
         while active:
@@ -164,8 +164,7 @@ class Vocabulary:
         left_over = np.array(symbols, dtype=np.int32)
         kept = left_over >= 0
         packed = left_over[kept].tobytes()
-        ends = np.append(np.cumsum(kept)[np.array(starts[1:], dtype=np.int64) - 1], kept.sum())
-        bounds = [0, *(4 * ends).tolist()]
+        bounds = [0, *(4 * np.cumsum(kept)[ends - 1]).tolist()]
         return [packed[a:b] for a, b in zip(bounds, bounds[1:])]
 
     def pieces(self, text: str) -> list[str]:
@@ -200,8 +199,9 @@ class Encoder:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.vocabulary.pieces(t) for t in texts]
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
+        if len(self.known) > CACHE_WORDS:  # only what this block uses stays
+            used = self.known.keys() & {p for pieces in split for p in pieces}
+            self.known = {p: self.known[p] for p in used}
         new = {p for pieces in split for p in pieces if p not in self.known}
         specials = self.vocabulary.specials
         parts = {p: self.vocabulary.words(p) for p in new if p not in specials}
@@ -242,10 +242,11 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str =
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for texts in batches:
-            packed = [x for block in _blocks(texts) for x in encoder(block)]
-            lengths = np.array([0, *map(len, packed)], dtype=np.int64) // 4
-            values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
-            yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), values)
+            for block in _blocks(texts):
+                packed = encoder(block)
+                lengths = np.array([0, *map(len, packed)], dtype=np.int64) // 4
+                values = pa.array(np.frombuffer(b"".join(packed), dtype=np.int32))
+                yield pa.ListArray.from_arrays(pa.array(np.cumsum(lengths).astype(np.int32)), values)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return df.withColumn(ids, F.arrow_udf(run, "array<int>")(F.col(f"`{text}`")))
@@ -261,11 +262,18 @@ def decode(df: DataFrame, vocabulary: Vocabulary, ids: str = "ids", text: str =
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = shared.value.tokens
+        strings = [tokens.get(i, "") for i in range(max(tokens) + 2)]  # the last one stands for unknown ids
+        printed = np.array([s != "" for s in strings])
+        table = pa.array(strings, pa.string())
         for arrays in batches:
-            parts = [pa.array([" ".join(filter(None, map(tokens.get, row or ())))
-                               for row in arrays.slice(at, DECODED_ROWS).to_pylist()], pa.string())
-                     for at in range(0, len(arrays), DECODED_ROWS)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+            for at in range(0, len(arrays), DECODED_ROWS):
+                rows = arrays.slice(at, DECODED_ROWS)
+                found = rows.flatten().fill_null(-1).to_numpy().clip(-1, len(strings) - 1)
+                kept = printed[found]
+                ends = pc.list_value_length(rows).fill_null(0).to_numpy().cumsum()
+                bounds = np.append(0, np.cumsum(kept))[np.append(0, ends)]
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), table.take(pa.array(found[kept])))
+                yield pc.binary_join(lists, " ")
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return df.withColumn(text, F.arrow_udf(run, "string")(F.col(f"`{ids}`")))
