@@ -118,7 +118,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_lang
     It learns from a sample of about ``docs_per_language`` labelled documents
     of each language, chosen by a hash of their text, and from up to
     ``windows_per_doc`` windows spread evenly over each.  Only these windows
-    reach the driver.  Without labelled text the network knows no language.
+    reach the driver, once each however often a text is repeated.  Without labelled text the network knows no language.
     """
     labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where(
         "text is not null and lang is not null")
@@ -145,7 +145,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_lang
         return Network([], [], *[np.zeros(0, np.float32)] * 3)
     draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(11)), 11) / F.lit(float(2**53))
     sample = labelled.where(draw < F.element_at(shares, F.col("lang"))).mapInArrow(run, "lang string, window binary")
-    rows = sorted((r.lang, bytes(r.window)) for r in sample.collect())
+    rows = sorted((r.lang, bytes(r.window)) for r in sample.distinct().collect())
     if not rows:
         return Network([], [], *[np.zeros(0, np.float32)] * 3)
     windows = np.frombuffer(b"".join(w for _, w in rows), np.uint8).reshape(-1, WINDOW)
