@@ -30,8 +30,10 @@ def _bucket(key: str, buckets: int):
 def _commits(spark: SparkSession, target: str) -> list:
     try:
         rows = spark.read.parquet(f"{target}/{COMMITS}").collect()
-    except AnalysisException:
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing was merged yet
     return rows
 
 

@@ -304,19 +304,21 @@ def coreset_kcenter_outliers(spark: SparkSession, data_dir: str, k: int = 12, z:
 
 
 def _coreset_run(spark: SparkSession, pts: DataFrame, k: int, z: int, buckets: int, alpha: float, n: int):
+    """The cover of a fresh coreset, the coreset's size, and the seconds that each of the two rounds took."""
     _validate(k, z, alpha, n)
     if buckets < 1:
         raise ValueError("the number of buckets must be at least 1")
-    t0 = time.time()
+    start = time.monotonic()
     core = _write_coreset(_coreset(pts, k, z, buckets))
     size = core.count()
-    log.info("round 1 (coresets): %.2fs, %d rows", time.time() - t0, size)
-    t0 = time.time()
+    built = time.monotonic()
+    log.info("round 1 (coresets): %.2fs, %d rows", built - start, size)
     res, ids = _fit_coreset(core, k, z, alpha, k + z + 1)
-    log.info("round 2 (weighted cover): %.2fs", time.time() - t0)
+    fitted = time.monotonic()
+    log.info("round 2 (weighted cover): %.2fs", fitted - built)
     r = res[0]
     log.info("centers in selection order: %s", [ids[(0, o)] for o, _ in r.centers])
-    return r, size
+    return r, size, (built - start, fitted - built)
 
 
 def coreset_kcenter_report(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
@@ -324,7 +326,7 @@ def coreset_kcenter_report(spark: SparkSession, data_dir: str, k: int = 12, z: i
     """End-to-end coreset clustering with its unweighted objective over all valid points."""
     pts = pickup_points(spark, data_dir).persist()
     n = pts.count()
-    r, size = _coreset_run(spark, pts, k, z, buckets, alpha, n)
+    r, size, _ = _coreset_run(spark, pts, k, z, buckets, alpha, n)
     obj = _summary_objective(spark, pts, r, z, n)
     pts.unpersist()
     return spark.createDataFrame(
@@ -333,20 +335,47 @@ def coreset_kcenter_report(spark: SparkSession, data_dir: str, k: int = 12, z: i
         "guesses int, objective double")
 
 
-def kcenter_assignments(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
-                        alpha: float = 2.0) -> DataFrame:
-    """Every valid point labelled with its nearest fitted center; the z farthest are outliers."""
+def coreset_size_sweep(spark: SparkSession, data_dir: str, bucket_counts=(1, 2, 4, 8, 16), k: int = 12,
+                       z: int = 200, alpha: float = 2.0) -> DataFrame:
+    """One coreset run per number of buckets, to weigh accuracy against the time of either round."""
     pts = pickup_points(spark, data_dir).persist()
     n = pts.count()
-    r, _ = _coreset_run(spark, pts, k, z, buckets, alpha, n)
-    near = distance.nearest(pts, _centers_df(spark, r), DIMS).select(
-        "point_id", "center_idx", F.sqrt("sq_dist").alias("dist"))
+    rows = []
+    for buckets in bucket_counts:
+        r, size, seconds = _coreset_run(spark, pts, k, z, buckets, alpha, n)
+        rows.append((buckets, size, float(r.initial_radius), float(r.final_radius), int(r.guesses), len(r.centers),
+                     _summary_objective(spark, pts, r, z, n), *[1000 * s for s in seconds]))
+    pts.unpersist()
+    return spark.createDataFrame(
+        rows, "buckets int, coreset_size bigint, initial_radius double, final_radius double, guesses int, "
+              "centers int, objective double, round1_ms double, round2_ms double")
+
+
+def label_points(points: DataFrame, centers: DataFrame, z: int) -> DataFrame:
+    """Write every point with its nearest center, its distance, and whether it is one of the z farthest."""
+    near = distance.nearest(points, centers, DIMS).select("point_id", "center_idx", F.sqrt("sq_dist").alias("dist"))
     labelled = write_job_table(near, "nearest-center")
     outliers = labelled.orderBy(F.desc("dist"), F.asc("point_id")).limit(z).select(
         "point_id", F.lit(True).alias("is_outlier"))
-    out = labelled.join(F.broadcast(outliers) if z <= 1_000_000 else outliers, "point_id", "left").select(
-        "point_id", "center_idx", "dist", F.coalesce("is_outlier", F.lit(False)).alias("is_outlier"))
-    result = write_job_table(out, "labelled-points")
+    return write_job_table(labelled.join(outliers, "point_id", "left").select(
+        "point_id", "center_idx", "dist", F.coalesce("is_outlier", F.lit(False)).alias("is_outlier")), "labelled-points")
+
+
+def kcenter_assignments(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                        alpha: float = 2.0) -> DataFrame:
+    """Every valid point labelled with its nearest fitted center; the z farthest are outliers."""
+    pts = pickup_points(spark, data_dir).persist()
+    r, _, _ = _coreset_run(spark, pts, k, z, buckets, alpha, pts.count())
+    result = label_points(pts, _centers_df(spark, r), z)
+    pts.unpersist()
+    return result
+
+
+def kcenter_assignments_weighted(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200,
+                                 alpha: float = 0.0) -> DataFrame:
+    """The same labels for the centers of the weighted cover; outliers count rows, not weight."""
+    pts = pickup_points(spark, data_dir).persist()
+    result = label_points(pts, _centers_df(spark, fit_weighted(pts, k, z, alpha, weighted=True)), z)
     pts.unpersist()
     return result
 

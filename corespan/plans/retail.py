@@ -10,6 +10,7 @@ from corespan.plans.checks import assert_same_table, report
 from corespan.session import read_table, write_job_table
 from corespan.sources.invoice_feed import invoice_rejects, parse_invoice_lines
 from corespan.sources.tables import row_counts as _row_counts
+from corespan.sources.text_files import read_lines
 
 PROJECT_TABLES = ["invoice_lines", "invoice_feed", "point_feed", "pickup_points", "text_lines"]
 
@@ -121,6 +122,22 @@ def retail_popularity_listing(spark: SparkSession, data_dir: str, country: str =
     return write_job_table(retail.list_products(from_pairs), "product-listing")
 
 
+def popularity_from_files(spark: SparkSession, path: str, country: str = "all", h: int = 10) -> DataFrame:
+    """Distinct buyers per product from a folder of order-line text files.
+
+    Reports the number of lines and of distinct pairs and the top ``h``
+    products; the popularity table is written and read back.
+    """
+    lines = read_lines(spark, path)
+    report("lines read", lines.count())
+    pairs = write_job_table(retail.product_customers(parse_invoice_lines(lines, id_col="line_no"), country), "file-pairs")
+    report("distinct product-customer pairs", pairs.count())
+    counts = write_job_table(
+        pairs.groupBy("product_id").agg(F.count(F.lit(1)).alias("popularity")), "file-popularity")
+    report("most popular products", [tuple(r) for r in retail.rank_products(counts, h).collect()])
+    return counts
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names),
 # used by the tests to check the jobs above.
 

@@ -177,3 +177,22 @@ def test_bad_point_lines(spark):
     good = {r["point_id"]: r["vec"] for r in parse_point_lines(df).collect()}
     assert good == {0: [1.0, 2.0], 4: [1000.0, -2.5]}
     assert math.isfinite(good[4][0])
+
+
+def test_labels_and_outliers_of_the_weighted_cover(spark):
+    p, w, ids = small_table(spark)
+    sq = brute.sq(p, p[brute.cover(p, w, 4, 20, 0.0)[3]])
+    dist = np.sqrt(sq.min(axis=1))
+    far = sorted(range(len(ids)), key=lambda i: (-dist[i], ids[i]))[:20]
+    found = jobs.kcenter_assignments_weighted(spark, data_dir("sf0.001"), k=4, z=20).orderBy("point_id").collect()
+    assert [tuple(r) for r in found] == [(ids[i], sq[i].argmin(), dist[i], i in far) for i in range(len(ids))]
+
+
+def test_size_sweep_agrees_with_single_runs(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.coreset_size_sweep(spark, folder, (1, 4), k=4, z=20).collect()
+    assert [r.buckets for r in rows] == [1, 4]
+    one = jobs.coreset_kcenter_report(spark, folder, k=4, z=20, buckets=4).first()
+    for name in ("coreset_size", "initial_radius", "final_radius", "guesses", "objective"):
+        assert rows[1][name] == one[name]
+    assert all(r.round1_ms >= 0 and r.round2_ms >= 0 for r in rows)

@@ -52,3 +52,11 @@ def test_sketches_of_large_groups(spark):
                  .agg(sketches.distinct_estimate(F.col("v")).alias("n")).collect()}
         assert found["small"] == 900
         assert abs(found["large"] - 399_100) <= 0.03 * 399_100
+
+
+def test_popularity_from_text_files(spark, tmp_path):
+    # Order lines made up for the test.
+    (tmp_path / "a.txt").write_bytes(b"1,P,x,2,2011-01-01 8:00,1.0,7,France\r\n1,P,x,2,2011-01-01 8:00,1.0,7,France\n")
+    (tmp_path / "b.txt").write_bytes(b"2,P,x,1,,1.0,8,France\n3,P,x,1,,1.0,9,france\n4,Q,x,-1,,1.0,7,France\nbad\n")
+    found = jobs.popularity_from_files(spark, str(tmp_path), "France").collect()
+    assert [tuple(r) for r in found] == [("P", 2)]
