@@ -32,6 +32,8 @@ LEAF = 192
 # deviation of 0.036 at a similarity of 0.8; pairs up to four of them below the
 # threshold are compared in full.
 SLACK = 0.14
+# Rows of the filter of ids, with 64 bits each: at most a million small rows are broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def _features(width: int):
@@ -248,14 +250,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
                     component.eqNullSafe(F.col("doc_id")).alias("kept")))
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` whose ``doc_id`` is not in ``gone``, moving few of the texts that stay.
+
+    A bit filter of bounded size, built from ``gone``, clears most documents
+    where they are read.  Only those whose bit is set are joined by id.
+    """
+    def place(ids):
+        hashed = F.xxhash64(ids)
+        return F.pmod(hashed, F.lit(FILTER_WORDS)), F.pmod(F.shiftright(hashed, 32), F.lit(64)).cast("int")
+
+    word, bit = place(F.col("doc_id"))
+    words = gone.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    word, bit = place(docs["doc_id"])
+    marked = docs.join(F.broadcast(words), word == words["word"], "left")
+    is_set = F.coalesce(F.getbit(words["bits"], bit), F.lit(0)) == 1
+    columns = [docs[f"`{c}`"] for c in docs.columns]
+    doubtful = marked.where(is_set).select(columns)
+    return marked.where(~is_set).select(columns).union(
+        doubtful.join(gone, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns]))
+
+
 def keep_one(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that a kept one stands for; same columns.
 
     Of rows that repeat an id, one stays; rows without an id all stay.
     """
     judged = write_job_table(near_duplicates(docs, **options), "near-duplicates")
-    gone = judged.where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti")
+    left = _without(docs, judged.where("not kept").select("doc_id").distinct())
     repeated = write_job_table(judged.where("kept and doc_id is not null").groupBy("doc_id").count()
                                .where("count > 1").select("doc_id"), "repeated-ids")
     if not repeated.isEmpty():

@@ -63,6 +63,16 @@ def test_one_of_each_group_stays(odd_docs):
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted(i for i, v in want.items() if v[2])
 
 
+@pytest.mark.parametrize("words", [1, neardup.FILTER_WORDS])
+def test_ids_are_removed_exactly_however_full_the_filter(spark, monkeypatch, words):
+    monkeypatch.setattr(neardup, "FILTER_WORDS", words)
+    docs = spark.createDataFrame([(i, "a", i) for i in [*range(500), 7, 8]] + [(None, "a", 0)], "doc_id long, word string, bits long")
+    left = neardup._without(docs, spark.range(0, 500, 7).toDF("doc_id"))
+    assert left.columns == docs.columns
+    assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted([i for i in range(500) if i % 7] + [8])
+    assert left.where("doc_id is null").count() == 1
+
+
 def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(neardup, "LEAF", 8)
     monkeypatch.setattr(neardup, "DEPTH", 2)
