@@ -9,9 +9,11 @@ pick it is (ties to the earlier pick), itself included, so the weights of a
 bucket add up to its size.  The coreset of all buckets feeds the second round
 of coreset clustering (Ceccarello, Pietracaprina and Pucci, PVLDB 2019).
 
-Buckets are data (``bucket = point_id mod L``); they are processed in
-parallel, one grouped Arrow batch per bucket.  A bucket larger than
-``GROUPED_BUCKET_MAX`` rows would not fit one Python worker, so such inputs
+Buckets are data (``bucket = point_id mod L``).  Points of a bucket at one
+location are first reduced to the smallest id and their number, which leaves
+picks and weights as they are.  Buckets are then processed in parallel, one
+grouped Arrow batch each.  A bucket with more than ``GROUPED_BUCKET_MAX``
+locations would not fit one Python worker, so such inputs
 use :func:`farthest_first_distributed`, which keeps the points distributed and
 advances all buckets one pick per Spark job.
 
@@ -60,17 +62,16 @@ def traverse(points: np.ndarray, m: int) -> tuple[list[int], list[float]]:
     return picks, dists
 
 
-def assign_counts(points: np.ndarray, centers: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """How many rows have each center as nearest (ties to the earlier center)."""
+def assign_counts(points: np.ndarray, copies: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """How many points, copies included, have each center as nearest (ties to the earlier center)."""
     best = np.full(len(points), np.inf)
     arg = np.zeros(len(points), dtype=np.int64)
-    for s in range(0, len(centers), chunk):
-        for j in range(s, min(s + chunk, len(centers))):
-            d = _sq_to(points, centers[j])
-            better = d < best
-            best = np.where(better, d, best)
-            arg = np.where(better, j, arg)
-    return np.bincount(arg, minlength=len(centers))
+    for j, center in enumerate(centers):
+        d = _sq_to(points, center)
+        better = d < best
+        best = np.where(better, d, best)
+        arg = np.where(better, j, arg)
+    return np.bincount(arg, weights=copies, minlength=len(centers)).astype(np.int64)
 
 
 def _result_schema(dims: int, group_type: T.DataType) -> T.StructType:
@@ -95,7 +96,8 @@ def farthest_first(points: DataFrame, runs: list[tuple[int, int]], buckets: int,
     if buckets < 1:
         raise ValueError("the number of buckets must be at least 1")
     cs = coord_names(dims)
-    b = points.withColumn("bucket", F.pmod(F.col("point_id"), F.lit(buckets)).cast("int"))
+    bucket = F.pmod(F.col("point_id"), F.lit(buckets)).cast("int").alias("bucket")
+    b = points.groupBy("grp", bucket, *cs).agg(F.min("point_id").alias("point_id"), F.count(F.lit(1)).alias("copies"))
     largest = b.groupBy("grp", "bucket").count().agg(F.max("count")).first()[0] or 0
     if largest > GROUPED_BUCKET_MAX:
         return farthest_first_distributed(b, runs, dims)
@@ -112,7 +114,8 @@ def farthest_first(points: DataFrame, runs: list[tuple[int, int]], buckets: int,
         out = []
         for run_id, m in runs:
             sel = picks[:m]
-            counts = assign_counts(arr, arr[sel]) if weights else np.zeros(len(sel), dtype=np.int64)
+            counts = (assign_counts(arr, pdf["copies"].to_numpy(), arr[sel]) if weights
+                      else np.zeros(len(sel), dtype=np.int64))
             out.append(pd.DataFrame({
                 "grp": pdf["grp"].iloc[0], "run": run_id, "bucket": int(pdf["bucket"].iloc[0]),
                 "pick": np.arange(len(sel), dtype=np.int32), "point_id": ids[sel].astype(np.int64),
@@ -121,13 +124,13 @@ def farthest_first(points: DataFrame, runs: list[tuple[int, int]], buckets: int,
             }))
         return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=schema.names)
 
-    return b.select("grp", "bucket", "point_id", *cs).groupBy("grp", "bucket").applyInPandas(per_bucket, schema)
+    return b.groupBy("grp", "bucket").applyInPandas(per_bucket, schema)
 
 
 def farthest_first_distributed(points: DataFrame, runs: list[tuple[int, int]], dims: int) -> DataFrame:
     """The same traversal with points kept distributed: one pick per bucket per Spark job.
 
-    Each point keeps its squared distance to the nearest pick so far; a step
+    ``points`` has one row per location, with its number of ``copies``.  Each row keeps its squared distance to the nearest pick so far; a step
     finds every bucket's farthest point (ties to the smaller id) with one
     aggregation and then lowers the distances with the new picks, which travel
     as a small broadcast table.  Distances are checkpointed every step so the
@@ -176,8 +179,9 @@ def farthest_first_distributed(points: DataFrame, runs: list[tuple[int, int]], d
             d = sq_dist_cols([F.col(c) for c in cs], [p[c] for c in cs], padded=True)
             return F.when(d < acc["d"], F.struct(d.alias("d"), p["pick"].alias("pick"))).otherwise(acc)
 
-        nearest = points.join(F.broadcast(arr), keys).select(*keys, F.aggregate("ps", init, step_fn)["pick"].alias("pick"))
-        counts = nearest.groupBy(*keys, "pick").agg(F.count(F.lit(1)).alias("weight"))
+        nearest = points.join(F.broadcast(arr), keys).select(
+            *keys, "copies", F.aggregate("ps", init, step_fn)["pick"].alias("pick"))
+        counts = nearest.groupBy(*keys, "pick").agg(F.sum("copies").alias("weight"))
         out.append(mine.join(counts, keys + ["pick"], "left").select(
             "grp", F.lit(run_id).alias("run"), F.col("bucket").cast("int"), F.col("pick").cast("int"),
             "point_id", "dist", F.coalesce("weight", F.lit(0)).cast("long").alias("weight"), *cs))

@@ -32,13 +32,12 @@ def pairwise(points: DataFrame, centers: DataFrame, dims: int,
              left_id: str = "point_id", right_id: str = "depot_id") -> DataFrame:
     """``left_id, right_id, sq_dist, dist`` for every point and every center.
 
-    The output has |points| x |centers| rows by definition.  ``centers`` is
-    broadcast when it is small enough; otherwise Spark runs a partitioned
-    product.
+    The output has |points| x |centers| rows by definition.  Spark chooses
+    between a broadcast and a partitioned product.
     """
     p = with_coords(points.select(F.col("point_id").alias("_pid"), "vec"), dims, prefix="p")
     c = with_coords(centers.select(F.col("point_id").alias("_cid"), "vec"), dims, prefix="q")
-    pc = p.drop("vec").crossJoin(F.broadcast(c.drop("vec")) if _small(centers) else c.drop("vec"))
+    pc = p.drop("vec").crossJoin(c.drop("vec"))
     sq = sq_dist_cols(_coords("p", dims), _coords("q", dims))
     return pc.select(F.col("_pid").alias(left_id), F.col("_cid").alias(right_id), sq.alias("sq_dist")).withColumn(
         "dist", F.sqrt("sq_dist"))
@@ -172,7 +171,9 @@ def _nearest_grid(points: DataFrame, centers: DataFrame, dims: int, keep: tuple[
         done.append(res.filter(sure).select(
             "point_id", *keep, F.col("_b.idx").cast("int").alias("center_idx"),
             F.col("_b.id").alias("center_id"), F.col("_b.d").alias("sq_dist")))
-        pending = res.filter(F.col("_b").isNull() | ~sure).drop("_b").persist().checkpoint(eager=True)
+        cached = res.filter(F.col("_b").isNull() | ~sure).drop("_b").persist()
+        pending = cached.checkpoint(eager=True)
+        cached.unpersist()
         if pending.limit(1).count() == 0:
             break
         side *= 2
