@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corespan.session import write_job_table
@@ -46,27 +46,24 @@ def _range_of(splitters: list[int]):
     return F.arrow_udf(run, "int")
 
 
-def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``docs``.
-
-    ``size`` is the text's length in UTF-8 bytes plus 1 (1 for a null text),
-    and the shards' sums of it differ by about one document at most.  Rows are
-    ordered by a hash of their text, so equal texts are neighbours: they share
-    a shard unless a boundary falls among them.  ``slot`` numbers the rows of
-    a shard from 0 without gaps.
-
-    Ranges between sampled splitters are ordered independently.  A range that
-    turned out more than twice as full as the average gets splitters of its
-    own; as the low bits of a key come from the row and not the text, even a
-    text that fills a third of the table can be split.  Further columns are
-    ignored; an empty table gives an empty result.
+def _key() -> Column:
+    """Orders rows by a hash of their text; the low bits come from the row, so that copies of a text differ."""
+    of_text = F.shiftleft(F.shiftright(F.xxhash64("text"), 24), 24)
+    return of_text.bitwiseOR(F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit(2**24 - 1)))
+
+
+def _size() -> Column:
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+
+
+def _cuts(docs: DataFrame, shards: int) -> tuple[list[int], list[int]]:
+    """Keys at which ranges of about equal size begin, and those at which the shards after the first begin.
+
+    A range that turned out more than twice as full as the average gets
+    splitters of its own; even a text that fills a third of the table can be split.
     """
-    text_part = F.shiftleft(F.shiftright(F.xxhash64("text"), 24), 24)
-    keys = write_job_table(
-        docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-                    F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), text_part.alias("key"),
-                    F.monotonically_increasing_id().alias("row"))
-        .withColumn("key", F.col("key").bitwiseOR(F.xxhash64("row").bitwiseAND(F.lit(2**24 - 1)))), "shard-keys")
+    keys = write_job_table(docs.select(_size().alias("size"), _key().alias("key"),
+                                       F.monotonically_increasing_id().alias("row")), "shard-keys")
     total = keys.agg(F.sum("size")).first()[0] or 0
     ranges = RANGES_PER_SHARD * shards
     splitters = _splitters(keys, total, ranges)
@@ -76,21 +73,48 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     for r in overfull:
         inside = keys.where(F.col("key").between(r.low, r.high))
         splitters += _splitters(inside, r.held, int(np.ceil(r.held * ranges / total)))
+    splitters = sorted(set(splitters))
     if overfull:
-        ranged = keys.withColumn("range", _range_of(sorted(set(splitters)))("key"))
+        ranged = keys.withColumn("range", _range_of(splitters)("key"))
 
-    held = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    held = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = held.select("range", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
-                          F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"))
-    inside = Window.partitionBy("range").orderBy("key", "row")
-    middle = (F.col("bytes_before") + F.sum("size").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-              - F.col("size") / 2)
-    placed = write_job_table(
-        ranged.join(offsets, "range")
-        .withColumn("position", F.col("rows_before") + F.row_number().over(inside) - 1)
-        .withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / F.lit(max(total, 1)))).cast("int"))
-        .select("doc_id", "size", "text_crc32", "shard", "position"), "shard-positions")
-    starts = placed.groupBy("shard").agg(F.min("position").alias("start"))
-    return placed.join(starts, "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("position") - F.col("start")).alias("slot"))
+    offsets = held.select("range", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"))
+    inside = Window.partitionBy("range").orderBy("key", "row").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("bytes_before") + F.sum("size").over(inside) - F.col("size") / 2
+    shard = F.least(F.lit(shards - 1), F.floor(middle * shards / F.lit(max(total, 1))))
+    first = {r.shard: r.key for r in ranged.join(offsets, "range").select(shard.alias("shard"), "key")
+             .groupBy("shard").agg(F.min("key").alias("key")).collect()}
+    later = [[key for shard, key in first.items() if shard >= s] for s in range(1, shards)]
+    return splitters, [min(keys) for keys in later if keys]
+
+
+def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
+    """Write the rows of ``docs`` into ``shards`` shards of near-equal size and return them as read back.
+
+    Every shard is a folder ``shard=N`` of one stored table and holds whole
+    rows.  Added columns: ``shard``; ``slot``, which numbers the rows of a
+    shard from 0 without gaps, in the order of its files; ``size``, the stored
+    text's length in UTF-8 bytes plus 1 (1 for a null text); and its
+    ``text_crc32``.  Existing columns with these names are replaced.
+
+    The shards' sums of ``size`` differ by about one document at most.  Rows
+    are ordered by a hash of their text, so equal texts are neighbours: they
+    share a shard unless a boundary falls among them.  Rows travel once, each
+    to the task of its range, and no range lies in two shards.
+    """
+    splitters, starts = _cuts(docs, shards)
+    bounds = sorted({*splitters, *starts})
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot", "size", "text_crc32")]
+    ranged = (docs.select(*kept, _key().alias("_key"))
+              .withColumn("shard", _range_of(starts)("_key")).withColumn("_range", _range_of(bounds)("_key"))
+              .repartitionById(len(bounds) + 1, F.col("_range")).sortWithinPartitions("shard", "_key"))
+    stored = write_job_table(ranged.drop("_key", "_range"), "shards", ["shard"])
+
+    placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = write_job_table(placed.groupBy("shard", "_file").agg(F.count("*").alias("_rows")), "shard-files")
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = files.select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(before), ["shard", "_file"]).select(
+        *kept, _size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard",
+        (F.col("_before") + F.col("_place")).alias("slot"))

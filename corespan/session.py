@@ -54,23 +54,25 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write ``df`` as parquet at ``path`` and return the table read back.
 
     Reading back gives a plan that starts at the stored files, so later stages
-    neither recompute ``df`` nor carry its lineage.
+    neither recompute ``df`` nor carry its lineage.  An empty partitioned
+    table has no file to tell its columns, so these are taken from ``df``.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read
+    return reader.parquet(path)
 
 
-def write_job_table(df: DataFrame, label: str) -> DataFrame:
+def write_job_table(df: DataFrame, label: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder named after ``label`` and read it back.
 
     The folder is logged, so a table that a job keeps can be found again.
     """
     folder = new_folder(df.sparkSession, label)
     log.info("%s: %s", label, folder)
-    return write_table(df, folder)
+    return write_table(df, folder, partition_by)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -33,5 +33,18 @@ def test_all_documents(spark, small):
     check(queries.document_shards(spark, small).collect(), texts, 16)
 
 
+def test_shards_hold_whole_rows_in_folders_of_their_own(spark):
+    rows = [(i, None if i % 50 == 0 else f"text {i % 300} " + "a" * (i % 40), f"source {i % 3}") for i in range(1000)]
+    found = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string, source string"), 4)
+    placed = {r.doc_id: r.shard for r in found.collect()}
+    stored = {}
+    for shard in range(4):
+        files = [f for f in found.inputFiles() if f"/shard={shard}/" in f]
+        for r in spark.read.parquet(*files).collect():
+            assert placed[r.doc_id] == shard
+            stored[r.doc_id] = (r.doc_id, r.text, r.source)
+    assert [stored[i] for i in range(1000)] == rows
+
+
 def test_empty_table(spark):
     assert sharding.shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 4).collect() == []
