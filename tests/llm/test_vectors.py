@@ -50,6 +50,19 @@ def test_products_are_exact(spark):
     assert found == {q: v for q, v in expected(rows, 20, 10, product, True).items() if v}
 
 
+def test_products_of_large_components_are_exact(spark):
+    random = np.random.default_rng(2)
+    size = [1, 3e3, 1e5, 3e5]
+    rows = [(i, (random.normal(size=24) * size[i % 4]).tolist(), "x") for i in range(600)]
+    rows += [(600, [1e15] + [0.0] * 23, "x"), (620, [0.0] * 23 + [1e15], "x")]
+    vectors = spark.createDataFrame(rows, SCHEMA)
+    asked = vectors.where("vec_id % 25 = 0 and vec_id < 600")
+    few = vectors.where("vec_id < 600")
+    assert collected(topk.highest_products(few, asked, 10)) == expected(rows[:600], 25, 10, product, True)
+    crossed = vectors.where("vec_id >= 600")
+    assert collected(topk.highest_products(crossed, crossed, 10)) == {600: [(620, 0)], 620: [(600, 0)]}
+
+
 def test_products_of_the_table(spark, small):
     rows = [tuple(r) for r in spark.read.parquet(f"{small}/embeddings.parquet").select("vec_id", "embedding").collect()]
     assert collected(queries.vector_top_products(spark, small)) == expected(rows, 100, 10, product, True)
