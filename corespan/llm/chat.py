@@ -12,11 +12,16 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corespan.session import write_job_table
+
 ROLES = ("system", "user", "assistant")
 SPEAKERS = {"system": "system", "user": "user", "human": "user", "customer": "user", "question": "user",
             "assistant": "assistant", "ai": "assistant", "bot": "assistant", "model": "assistant", "answer": "assistant"}
@@ -27,9 +32,11 @@ TURN = {"system": {"system": 0.02, "user": 0.93, "assistant": 0.05},
         "user": {"system": 0.01, "user": 0.09, "assistant": 0.9},
         "assistant": {"system": 0.01, "user": 0.9, "assistant": 0.09}}
 STAY = 0.98
+MOVE_TURN = {role: {to: math.log(p) for to, p in row.items()} for role, row in TURN.items()}
+MOVE_LINE = {role: {to: math.log(STAY if to == role else (1 - STAY) / 2) for to in ROLES} for role in ROLES}
 TRUST = 0.995
 SEGMENT = 512
-CONTEXT = 16
+BLOCK = 1024
 
 
 def line_feature(line: Column) -> Column:
@@ -54,26 +61,46 @@ def line_chances(chats: DataFrame) -> dict[str, list[float]]:
     return {role: [math.log((counts.get((role, f), 0) + 1) / totals[role]) for f in range(32)] for role in ROLES}
 
 
-def speakers(lines: list[tuple[bool, str | None, str]], chances: dict[str, list[float]], opening: bool) -> list[str]:
-    """The most likely role of each line (starts a message, marked role, text)."""
-    best: dict[str, float] = {}
-    back: list[dict[str, str]] = []
+Lines = list[tuple[bool, str | None, str]]
+
+
+def _evidence(lines: Lines, chances: dict[str, list[float]]) -> list[tuple[bool, dict[str, float]]]:
+    """For each line (starts a message, marked role, text) whether it starts one, and every role's log chance to write it."""
+    seen = []
     for starts, marked, text in lines:
         shown = _feature(text)
+        seen.append((starts, {role: chances[role][shown] + (
+            math.log(TRUST if role == marked else (1 - TRUST) / 2) if marked else 0.0) for role in ROLES}))
+    return seen
+
+
+def _scores(evidence: list[tuple[bool, dict[str, float]]], entry: str | None) -> tuple[dict[str, float], list[dict[str, str]]]:
+    """The best score that ends in each role, and the role before each line on the way there.
+
+    ``entry`` is the role before the first line, None at the start of a conversation.
+    """
+    best: dict[str, float] = {}
+    back: list[dict[str, str]] = []
+    for starts, seen in evidence:
+        if not back:
+            first = START if entry is None else TURN[entry]
+            best = {role: seen[role] + math.log(first[role]) for role in ROLES}
+            back.append({})
+            continue
         scores, came = {}, {}
         for role in ROLES:
-            seen = chances[role][shown]
-            if marked:
-                seen += math.log(TRUST if role == marked else (1 - TRUST) / 2)
-            if not best:
-                scores[role] = seen + (math.log(START[role]) if opening else 0.0)
-                continue
-            move = {r: TURN[r][role] if starts else STAY if r == role else (1 - STAY) / 2 for r in ROLES}
-            came[role] = max(ROLES, key=lambda r: best[r] + math.log(move[r]))
-            scores[role] = seen + best[came[role]] + math.log(move[came[role]])
+            reached = {r: best[r] + (MOVE_TURN if starts else MOVE_LINE)[r][role] for r in ROLES}
+            came[role] = max(ROLES, key=reached.__getitem__)
+            scores[role] = seen[role] + reached[came[role]]
         best = scores
         back.append(came)
-    role = max(ROLES, key=best.__getitem__)
+    return best, back
+
+
+def speakers(lines: Lines, chances: dict[str, list[float]], entry: str | None = None, leave: str | None = None) -> list[str]:
+    """The most likely role of each line, given the role before the first line and that of the last, if known."""
+    best, back = _scores(_evidence(lines, chances), entry)
+    role = leave or max(ROLES, key=best.__getitem__)
     path = [role]
     for came in reversed(back[1:]):
         role = came[role]
@@ -81,13 +108,11 @@ def speakers(lines: list[tuple[bool, str | None, str]], chances: dict[str, list[
     return path[::-1]
 
 
-def turns(messages: list[tuple[int | None, str | None, str | None]], chances: dict[str, list[float]],
-          opening: bool) -> list[tuple[int | None, int, str, str]]:
-    """(turn, part, role, text) for the messages (turn, role, text) of one conversation in order.
+Messages = list[tuple[int | None, str | None, str | None]]
 
-    A message is cut into parts where the speaker changes.  Markers written
-    into the text are removed.
-    """
+
+def _lines(messages: Messages) -> tuple[Lines, list[int]]:
+    """The lines of all messages (turn, role, text) without their markers, and the place of each line's message."""
     lines, owners = [], []
     for at, (_, role, text) in enumerate(messages):
         for i, line in enumerate((text or "").split("\n")):
@@ -95,8 +120,40 @@ def turns(messages: list[tuple[int | None, str | None, str | None]], chances: di
             marked = SPEAKERS[written[1].lower()] if written else SPEAKERS.get((role or "").lower()) if i == 0 else None
             lines.append((i == 0 or written is not None, marked, line[written.end():] if written else line))
             owners.append(at)
+    return lines, owners
+
+
+def segment_scores(messages: Messages, chances: dict[str, list[float]]) -> list[float]:
+    """The best score for every pair of the role before these messages (first: none) and the role at their end."""
+    evidence = _evidence(_lines(messages)[0], chances)
+    return [_scores(evidence, entry)[0][role] for entry in (None, *ROLES) for role in ROLES]
+
+
+def chain(tables: list[list[float]]) -> list[tuple[str | None, str]]:
+    """The roles before and at the end of each segment of a conversation on its most likely path."""
+    n = len(ROLES)
+    best, back = tables[0][:n], []
+    for table in tables[1:]:
+        came = [max(range(n), key=lambda r: best[r] + table[n * (r + 1) + e]) for e in range(n)]
+        best = [best[r] + table[n * (r + 1) + e] for e, r in enumerate(came)]
+        back.append(came)
+    ends = [max(range(n), key=best.__getitem__)]
+    for came in reversed(back):
+        ends.append(came[ends[-1]])
+    names = [ROLES[e] for e in reversed(ends)]
+    return list(zip([None, *names], names))
+
+
+def turns(messages: Messages, chances: dict[str, list[float]], entry: str | None = None,
+          leave: str | None = None) -> list[tuple[int | None, int, str, str]]:
+    """(turn, part, role, text) for the messages (turn, role, text) of one conversation, or a segment of it, in order.
+
+    A message is cut into parts where the speaker changes.  Markers written
+    into the text are removed.
+    """
+    lines, owners = _lines(messages)
     found: list[tuple[int, str, list[str]]] = []
-    for at, role, (_, _, text) in zip(owners, speakers(lines, chances, opening), lines):
+    for at, role, (_, _, text) in zip(owners, speakers(lines, chances, entry, leave), lines):
         if found and found[-1][:2] == (at, role):
             found[-1][2].append(text)
         else:
@@ -109,6 +166,44 @@ def turns(messages: list[tuple[int | None, str | None, str | None]], chances: di
     return out
 
 
+def _groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[list[dict]]:
+    """Neighbouring rows that agree in ``keys``."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, group in groupby(rows, key=itemgetter(*keys)):
+        yield list(group)
+
+
+def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while block := list(islice(rows, BLOCK)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*block), schema.types)], schema=schema)
+
+
+def _segment_ends(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """The roles before and at the end of each segment, for conversations of several segments.
+
+    Every segment is summed up by its best score for each pair of these roles;
+    only these small tables of a conversation meet in one task.
+    """
+    long = write_job_table(rows.groupBy(F.col("conv_id").alias("long_id")).agg(
+        F.min("segment").alias("first"), F.max("segment").alias("last")).where("first < last").select("long_id"), "long-chats")
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((g[0]["conv_id"], g[0]["segment"], segment_scores([(r["turn"], r["role"], r["text"]) for r in g], shared.value))
+                 for g in _groups(batches, "conv_id", "segment"))
+        yield from _batches(found, pa.schema({"conv_id": pa.int64(), "segment": pa.int64(), "scores": pa.list_(pa.float64())}))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = ((r["conv_id"], r["segment"], *ends) for g in _groups(batches, "conv_id")
+                 for r, ends in zip(g, chain([r["scores"] for r in g])))
+        yield from _batches(found, pa.schema({"conv_id": pa.int64(), "segment": pa.int64(), "entry": pa.string(), "leave": pa.string()}))
+
+    split = rows.join(long, F.col("conv_id").eqNullSafe(F.col("long_id")), "left_semi")
+    scored = (split.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "turn", "text")
+              .mapInArrow(score, "conv_id long, segment long, scores array<double>"))
+    return (scored.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+            .mapInArrow(link, "conv_id long, segment long, entry string, leave string"))
+
+
 def format_chats(chats: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``part``, ``role``, ``text`` and ``rendered`` for every message of ``chats``.
 
@@ -120,45 +215,30 @@ def format_chats(chats: DataFrame) -> DataFrame:
     Null or unknown roles are recovered from the rest, null texts are empty
     turns, and rows without turn number come first.  Rows that repeat a
     turn number follow each other in the order of their text.  Conversations
-    are decoded in segments of 512 turn numbers, each after the last 16 turns of the
-    one before, so a conversation of any length is spread over many tasks.
+    are decoded in segments of 512 turn numbers, so one of any length is spread
+    over many tasks.  The roles at the segments' ends are those of the most
+    likely path through the whole conversation, so the result is the same as
+    if it were decoded in one piece.
     """
     shared = chats.sparkSession.sparkContext.broadcast(line_chances(chats))
     segment = F.floor(F.coalesce("turn", F.lit(0)) / SEGMENT).cast("long")
-    near_end = F.pmod(F.coalesce("turn", F.lit(0)), F.lit(SEGMENT)) >= SEGMENT - CONTEXT
-    copies = F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    rows = (chats.select("conv_id", "turn", "role", "text", segment.alias("segment"), F.explode(copies).alias("ahead"))
-            .withColumn("segment", F.col("segment") + F.col("ahead")))
+    rows = chats.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text", segment.alias("segment"))
+    ends = write_job_table(_segment_ends(rows, shared), "chat-segments")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def decode(group: list[dict]) -> list[tuple]:
-            first = group[0]
-            own = sum(1 for r in group if r["ahead"])
-            if own == len(group):
-                return []
-            found = turns([(r["turn"], r["role"], r["text"]) for r in group], shared.value, not first["ahead"])
-            last = group[own - 1]["turn"] if own else None
-            kept = [t for t in found if not own or (t[0] or 0) > (last or 0)]
-            return [(first["conv_id"], *t, f"<|{t[2]}|>\n{t[3]}\n<|end|>\n") for t in kept]
-
-        def batch_of(done: list[tuple]) -> pa.RecordBatch:
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string()]
-            columns = list(zip(*done)) if done else [[]] * 6
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)],
-                                              names=["conv_id", "turn", "part", "role", "text", "rendered"])
-
-        group: list[dict] = []
-        for batch in batches:
-            done = []
-            for row in batch.to_pylist():
-                if group and (row["conv_id"], row["segment"]) != (group[0]["conv_id"], group[0]["segment"]):
-                    done += decode(group)
-                    group = []
-                group.append(row)
-            yield batch_of(done)
-        if group:
-            yield batch_of(decode(group))
-
-    together = rows.repartition("conv_id", "segment").sortWithinPartitions(
-        "conv_id", "segment", F.desc("ahead"), "turn", "text")
+        def decoded() -> Iterator[tuple]:
+            for group in _groups(batches, "conv_id", "segment"):
+                known = group.pop(0) if group[0]["ends"] else {"role": None, "text": None}
+                messages = [(r["turn"], r["role"], r["text"]) for r in group]
+                for turn, part, role, text in turns(messages, shared.value, known["role"], known["text"]):
+                    yield group[0]["conv_id"], turn, part, role, text, f"<|{role}|>\n{text}\n<|end|>\n"
+
+        yield from _batches(decoded(), pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "part": pa.int32(),
+                                                  "role": pa.string(), "text": pa.string(), "rendered": pa.string()}))
+
+    # The roles at a segment's ends travel as a first row of the segment.
+    known = ends.select("conv_id", F.lit(None).cast("long").alias("turn"), F.col("entry").alias("role"),
+                        F.col("leave").alias("text"), "segment", F.lit(True).alias("ends"))
+    together = rows.withColumn("ends", F.lit(False)).unionByName(known).repartition("conv_id", "segment").sortWithinPartitions(
+        "conv_id", "segment", F.desc("ends"), "turn", "text")
     return together.mapInArrow(run, "conv_id long, turn long, part int, role string, text string, rendered string")

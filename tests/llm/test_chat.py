@@ -36,3 +36,20 @@ def test_long_conversations_and_odd_rows(spark):
     long = {r.turn: r.role for r in found if r.conv_id == 1}
     assert long == {i: ("user", "assistant")[i % 2] for i in range(2000)}
     assert chat.format_chats(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_segments_agree_with_the_whole_conversation(spark):
+    marked = {3: "assistant", 1000: "user", 1700: "assistant"}
+    rows = [(1, i, marked.get(i), "line", "x") for i in range(1800)] + [(2, 0, "user", "line", "x"), (2, 1, "assistant", "line", "x")]
+    chats = spark.createDataFrame(rows, SCHEMA)
+    found = {r.turn: r.role for r in chat.format_chats(chats).where("conv_id = 1").collect()}
+    whole = chat.turns([(i, role, text) for conv, i, role, text, _ in rows if conv == 1], chat.line_chances(chats))
+    changes = [sum(a[i] == a[i + 1] for i in range(1799)) for a in (found, {t[0]: t[2] for t in whole})]
+    assert {i: found[i] for i in marked} == marked
+    assert changes[0] == changes[1]
+
+
+def test_roles_last_over_many_unmarked_turns(spark):
+    rows = [(1, i, ("assistant", "user")[i % 2] if i < 5 else None, "line", "x") for i in range(1100)]
+    found = {r.turn: r.role for r in chat.format_chats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: ("assistant", "user")[i % 2] for i in range(1100)}
