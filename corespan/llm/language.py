@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corespan.llm.shingles import text_blocks
@@ -22,6 +22,9 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNKNOWN = "und"
+LONGEST = 12
+LEAST_HELD_OUT = 100
+MARGIN = 0.9
 
 
 @dataclass
@@ -111,6 +114,16 @@ def fit(windows: np.ndarray, target: np.ndarray, labels: list[str], epochs: int
     return Network(labels, weights[:-3], *weights[-3:])
 
 
+def _sample(labelled: DataFrame, per_language: int) -> tuple[list[str], DataFrame]:
+    """The languages of ``labelled`` and about ``per_language`` rows of each, chosen by a hash of their text."""
+    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return [], labelled
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
+    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(11)), 11) / F.lit(float(2**53))
+    return sorted(counts), labelled.where(draw < F.element_at(shares, F.col("lang")))
+
+
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 400,
           windows_per_doc: int = 8) -> Network:
     """Fit a network to the non-null labels of ``docs``.
@@ -122,9 +135,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_lang
     """
     labelled = docs.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where(
         "text is not null and lang is not null")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, docs_per_language / n))]) \
-        if counts else None
+    labels, chosen_docs = _sample(labelled, docs_per_language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,11 +151,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", docs_per_lang
                      pa.array([w.tobytes() for w in windows[chosen]], pa.binary())], names=["lang", "window"])
                 at += len(bounds) - 1
 
-    labels = sorted(counts)
     if not labels:
         return Network([], [], *[np.zeros(0, np.float32)] * 3)
-    draw = F.shiftrightunsigned(F.xxhash64("text", F.lit(11)), 11) / F.lit(float(2**53))
-    sample = labelled.where(draw < F.element_at(shares, F.col("lang"))).mapInArrow(run, "lang string, window binary")
+    sample = chosen_docs.mapInArrow(run, "lang string, window binary")
     rows = sorted((r.lang, bytes(r.window)) for r in sample.distinct().collect())
     if not rows:
         return Network([], [], *[np.zeros(0, np.float32)] * 3)
@@ -188,3 +197,54 @@ def predict(docs: DataFrame, network: Network, text: str = "text") -> DataFrame:
     return (docs.withColumn("_found", found)
             .withColumn("lang_pred", F.coalesce("_found.lang", F.lit(UNKNOWN)))
             .withColumn("score", F.coalesce("_found.score", F.lit(0.0))).drop("_found"))
+
+
+def _length_class() -> Column:
+    """The whole part of log2 of the text's length, at most ``LONGEST``."""
+    return F.least(F.lit(LONGEST), F.length(F.bin(F.length("text"))) - 1)
+
+
+def least_scores(docs: DataFrame, network: Network, docs_per_language: int = 400) -> list[float]:
+    """For each length class the score below which a text is unlike the labelled ``docs``.
+
+    ``docs`` must be unknown to the network.  A short text gives less to go by,
+    so the documents are also scored cut to each shorter length.  The bar is
+    ``MARGIN`` times the score that 99 of 100 documents reach in the language
+    that scores lowest, so that clean documents of any language stay.  A class
+    with fewer than ``LEAST_HELD_OUT`` documents takes the bar of the next
+    shorter one, and 0 if there is none.
+    """
+    labels, sample = _sample(docs.select("text", "lang").where("text <> '' and lang is not null"), docs_per_language)
+    if not labels:
+        return [0.0] * (LONGEST + 1)
+    lengths = F.array_append(F.transform(F.sequence(F.lit(0), _length_class()), lambda i: F.pow(F.lit(2), i).cast("int")),
+                             F.length("text"))
+    cut = (sample.distinct().select("lang", "text", F.explode(lengths).alias("length"))
+           .select("lang", F.expr("substring(text, 1, length)").alias("text")))
+    scored = predict(cut, network).where(F.col("lang_pred") != UNKNOWN)
+    found: dict[int, list[tuple[int, float]]] = {}
+    for r in (scored.groupBy(_length_class().alias("size"), "lang")
+              .agg(F.count("*").alias("n"), F.percentile("score", F.lit(0.01)).alias("low")).collect()):
+        found.setdefault(r.size, []).append((r.n, r.low))
+    bars = [0.0]
+    for size in range(LONGEST + 1):
+        rows = found.get(size, [])
+        bars.append(MARGIN * min(low for _, low in rows) if sum(n for n, _ in rows) >= LEAST_HELD_OUT else bars[-1])
+    return bars[1:]
+
+
+def keep_recognised(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` reads like one of the languages that ``lang`` labels.
+
+    The network learns from four fifths of the labelled texts; the others say
+    how sure it must be.  Texts without a letter always go.  Without labels
+    there is nothing to compare with, and all texts with letters stay.
+    """
+    held_out = F.pmod(F.xxhash64("text", F.lit(13)), F.lit(5)) == 0
+    network = train(docs.where(~held_out))
+    if not network.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    bars = F.array(*[F.lit(b) for b in least_scores(docs.where(held_out), network)])
+    judged = predict(docs, network)
+    sure = F.col("score") >= F.element_at(bars, _length_class() + 1)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & sure).select(docs.columns)
