@@ -33,7 +33,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 BLOCK_CHARS = 1_000_000
 DECODED_ROWS = 256
 BLOCK_WORDS = 10_000
-CACHE_WORDS = 150_000
+CACHE_WORDS = 250_000
 
 
 def _byte_symbols() -> list[str]:
@@ -191,26 +191,39 @@ class Vocabulary:
 
 
 class Encoder:
-    """Encodes blocks of texts and remembers the pieces it has met."""
+    """Encodes blocks of texts and remembers the pieces it has met.
+
+    Pieces live in two generations of at most ``CACHE_WORDS`` together, not
+    counting the current block: once the younger one is half of that, it
+    becomes the older one.  Pieces that recur move back to the younger
+    generation, so common words stay however many rare ones pass by.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         split = [self.vocabulary.pieces(t) for t in texts]
-        if len(self.known) > CACHE_WORDS:  # only what this block uses stays
-            used = self.known.keys() & {p for pieces in split for p in pieces}
-            self.known = {p: self.known[p] for p in used}
-        new = {p for pieces in split for p in pieces if p not in self.known}
+        if len(self.known) > CACHE_WORDS // 2:
+            self.known, self.older = {}, self.known
+        known = self.known
+        new = set().union(*split).difference(known)
+        for piece in new & self.older.keys():
+            known[piece] = self.older[piece]
+        new.difference_update(known)
         specials = self.vocabulary.specials
         parts = {p: self.vocabulary.words(p) for p in new if p not in specials}
-        distinct = sorted({w for words in parts.values() for w in words})
-        ids: dict[str, bytes] = {}
-        for at in range(0, len(distinct), BLOCK_WORDS):
-            words = distinct[at:at + BLOCK_WORDS]
-            ids.update(zip(words, self.vocabulary.merge_words(words)))
-        known = self.known
+        distinct = {w for words in parts.values() for w in words}
+        # A normalised word of letters only is also the piece that consists of it.
+        ids = {w: known[w] for w in distinct & known.keys() if w.isalpha()}
+        unknown = list(distinct.difference(ids))
+        for at in range(0, len(unknown), BLOCK_WORDS):
+            words = unknown[at:at + BLOCK_WORDS]
+            merged = dict(zip(words, self.vocabulary.merge_words(words)))
+            ids.update(merged)
+            known.update((w, packed) for w, packed in merged.items() if w.isalpha())
         for piece, words in parts.items():
             known[piece] = b"".join([ids[w] for w in words])
         for piece in new & specials.keys():
@@ -218,6 +231,16 @@ class Encoder:
         return [b"".join([known[p] for p in pieces]) for pieces in split]
 
 
+_last_encoder: list[Encoder] = []
+
+
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """This process's encoder for the vocabulary; a worker's next task finds its words known."""
+    if not _last_encoder or _last_encoder[0].vocabulary.spec != vocabulary.spec:
+        _last_encoder[:] = [Encoder(vocabulary)]
+    return _last_encoder[0]
+
+
 def _blocks(texts: pa.Array) -> Iterator[list[str]]:
     block, size = [], 0
     for text in texts:
@@ -240,7 +263,7 @@ def encode(df: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str =
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = _encoder(shared.value)
         for texts in batches:
             for block in _blocks(texts):
                 packed = encoder(block)
