@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corespan.llm import ann, bpe, chat, language, mixing, neardup, sharding, topk, urls, warc
+from corespan.llm import ann, bpe, chat, language, merkle, mixing, neardup, packing, sharding, topk, urls, warc
 from corespan.session import read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -87,3 +87,30 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours by cosine for every fiftieth vector."""
     vectors = read_table(spark, data_dir, "embeddings")
     return ann.nearest(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def document_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove every document against the root of a hash tree, after a made-up change to a third of them.
+
+    The change lower-cases a text, so the rows it alters, and only they, must fail the proof.
+    """
+    docs = read_table(spark, data_dir, "documents")
+
+    def leaf(text: Column) -> Column:
+        return merkle.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+
+    altered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"),
+                         F.when(altered, leaf(merkle.lower_ascii(F.col("text")))).alias("altered"))
+    tree = merkle.manifest(leaves, "doc_id", "lang", "leaf")
+    return tree.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("steps")), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("altered", "leaf"), F.col("steps")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:
+    """Pack the tokens of all documents into sequences; where each piece went and a checksum of its ids."""
+    vocabulary = packing.ByteVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = packing.cut(read_table(spark, data_dir, "documents"), vocabulary, capacity, end_id)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
