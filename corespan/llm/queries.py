@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corespan.llm import ann, bpe, chat, language, merkle, mixing, neardup, packing, sharding, topk, urls, warc
+from corespan.llm import ann, bpe, chat, language, lexical, merkle, mixing, neardup, packing, sharding, topk, urls, warc
 from corespan.session import read_table
 
 SOURCE_WEIGHTS = [5, 2, 1]
@@ -114,3 +114,8 @@ def packed_documents(spark: SparkSession, data_dir: str, capacity: int = 1024, e
     vocabulary = packing.ByteVocabulary.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = packing.cut(read_table(spark, data_dir, "documents"), vocabulary, capacity, end_id)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+
+
+def item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    return lexical.rank(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 10)
