@@ -85,13 +85,16 @@ class Growing:
 
 
 def _grow_block(block: pd.DataFrame, levels: int) -> pd.DataFrame:
-    """Append the nodes of one block of ``levels`` levels, in order; ``nodes`` counts those of its whole tree."""
+    """Append the nodes of one block of ``levels`` levels, in order.
+
+    A tree's first block is either full, and then has one root after
+    ``levels`` levels, or the whole tree.
+    """
     block = block.sort_values("place")
     tree = Growing()
     for node in block["node"]:
         tree.append(node)
-    whole = block["nodes"].iloc[0] <= FAN_OUT**levels
-    root = tree.close(None if whole else levels)
+    root = tree.close(levels if block["block"].iloc[0] else None)
     steps = [[{"left": left, "right": right} for left, right in witness] for witness in tree.witnesses]
     return block.assign(root=root, steps=steps)
 
@@ -102,8 +105,7 @@ def grow(nodes: DataFrame, levels: int) -> DataFrame:
     Each pass turns up to ``FAN_OUT ** levels`` neighbours into one, so with
     four levels a tree of 16 million nodes takes two.
     """
-    counts = nodes.groupBy("tree").agg(F.count("*").alias("nodes"))
-    blocks = nodes.join(counts, "tree").withColumn("block", F.floor(F.col("place") / FAN_OUT**levels))
+    blocks = nodes.withColumn("block", F.floor(F.col("place") / FAN_OUT**levels))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in blocks.schema)
 
     def grow_block(block: pd.DataFrame) -> pd.DataFrame:
