@@ -19,7 +19,13 @@ distances.
 
 Execution.  Points at one location share every score and every coverage
 decision, so the cover runs on distinct locations (weight summed, order = the
-first point there).  Several independent runs -- one per ``grp`` value -- move
+first point there).
+
+A single run over points on a line or in a plane searches a hierarchy of grid
+cells for each center (:mod:`corespan.operators.cellsearch`).  A coreset, whose
+size the parameters bound, is covered in one task
+(:mod:`corespan.operators.smallcover`).  What follows is for other inputs:
+points of more dimensions, and several runs over large tables.  Several independent runs -- one per ``grp`` value -- move
 through their guesses together, so a parameter sweep or a per-file job costs
 the same number of Spark jobs as a single run; on small inputs a few
 consecutive radii of each run are also tried together.  Per guess:
@@ -48,7 +54,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corespan.functions.geometry import coord_names, sq_dist_cols
-from corespan.operators import grid
+from corespan.operators import cellsearch, grid
 from corespan.operators.distance import ball_sums
 from corespan.session import storage_root
 
@@ -219,6 +225,9 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
         raise ValueError("weights must not be negative")
     runs = {g: p for g, p in runs.items() if g in totals}
     r0 = initial_radii(loc, {g: p.k + p.z + 1 for g, p in runs.items()}, dims, padded)
+    if len(runs) == 1 and dims <= 2:
+        [(g, p)] = runs.items()
+        return {g: _search_cover(loc, p, r0[g], totals[g], dims)}
     state = {g: CoverResult(initial_radius=r0[g], final_radius=r0[g], total_weight=int(totals[g][0]))
              for g in runs}
     active = [g for g in runs]
@@ -273,6 +282,30 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
     return state
 
 
+def _search_cover(loc: DataFrame, p: RunParams, first_radius: float, totals: tuple, dims: int) -> CoverResult:
+    """The cover of one run in at most two dimensions, center by center through the cells that can hold it."""
+    result = CoverResult(initial_radius=first_radius, final_radius=first_radius, total_weight=int(totals[0]))
+    plane = loc.select("ord", "c0", (F.col("c1") if dims == 2 else F.lit(0.0)).alias("c1"), "w").persist()
+    while True:
+        result.guesses += 1
+        ball, reach = (1 + 2 * p.alpha) * result.final_radius, (3 + 4 * p.alpha) * result.final_radius
+        started = time.time()
+        cells = cellsearch.heaviest_cells(plane, reach, p.k, p.z)
+        if cells is not None:
+            near = cellsearch.near_weight(plane, cells, reach).persist()
+            centers, _, left = cellsearch.greedy(near, ball, reach, p.k)
+            near.unpersist()
+            log.info("radius %g: %d centers leave %d in %.1fs", result.final_radius, len(centers), left,
+                     time.time() - started)
+            if left <= p.z:
+                break
+        result.final_radius *= 2
+    plane.unpersist()
+    result.centers = [(order, point[:dims]) for order, point in centers]
+    result.uncovered_weight = left
+    return result
+
+
 def _sq_py(a, b) -> float:
     acc = 0.0
     for x, y in zip(a, b):
