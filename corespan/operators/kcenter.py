@@ -54,7 +54,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corespan.functions.geometry import coord_names, sq_dist_cols
-from corespan.operators import cellsearch, grid
+from corespan.operators import cellsearch, grid, smallcover
 from corespan.operators.distance import ball_sums
 from corespan.session import storage_root
 
@@ -306,6 +306,13 @@ def _search_cover(loc: DataFrame, p: RunParams, first_radius: float, totals: tup
     return result
 
 
+def cover_coresets(points: DataFrame, runs: dict, dims: int, group_dims: dict | None = None) -> dict:
+    """The same results as :func:`cover` for runs that are small enough to be covered in one task each."""
+    found = smallcover.cover_runs(points, runs, group_dims or dict.fromkeys(runs, dims))
+    return {g: CoverResult(r.start, r.radius, r.guesses, [(o, tuple(p)) for o, p in zip(r.orders, r.points)], r.left,
+                           r.total) for g, r in found.items()}
+
+
 def _sq_py(a, b) -> float:
     acc = 0.0
     for x, y in zip(a, b):

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from corespan.functions.geometry import coord_names, with_coords
 from corespan.operators import coreset as cs_ops
 from corespan.operators import distance
-from corespan.operators.kcenter import RunParams, cover, greedy_at_radius, initial_radii, locations
+from corespan.operators.kcenter import RunParams, cover, cover_coresets, greedy_at_radius, initial_radii, locations
 from corespan.operators.ranking import top_k, with_position
 from corespan.session import new_folder, read_table, spread, write_job_table, write_table
 from corespan.sources.point_feed import parse_point_lines
@@ -27,6 +27,8 @@ log = logging.getLogger("corespan")
 
 DEPOT_MIN_WEIGHT = 50
 DIMS = 2
+# Coresets up to this size are covered in one task each; k, z and L, not the table, decide how large one is.
+COVERED_IN_ONE_TASK = 50_000
 
 
 # ---------------------------------------------------------------- inputs
@@ -272,7 +274,11 @@ def _fit_coreset(core: DataFrame, k: int, z: int, alpha: float, picks_per_bucket
     pts = core.select("grp", (F.col("bucket").cast("long") * F.lit(stride) + F.col("pick")).alias("ord"),
                       *coord_names(dims), F.col("weight").alias("w"), "point_id")
     runs = group_runs or {0: RunParams(k, z, alpha)}
-    res = cover(pts.drop("point_id"), runs, dims, padded=padded, group_dims=group_dims)
+    rows = pts.drop("point_id")
+    if max(r["count"] for r in rows.groupBy("grp").count().collect()) <= COVERED_IN_ONE_TASK:
+        res = cover_coresets(rows, runs, dims, group_dims)
+    else:
+        res = cover(rows, runs, dims, padded=padded, group_dims=group_dims)
     ids = {}
     wanted = {(g, o) for g, r in res.items() for o, _ in r.centers}
     if wanted:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corespan.operators import coreset as coreset_ops
-from corespan.operators import distance
+from corespan.operators import distance, smallcover
 from corespan.operators.kcenter import RunParams, cover, greedy_at_radius
 from corespan.plans import clustering as jobs
 from tests import brute
@@ -74,6 +74,24 @@ def test_cover_matches_brute_force(spark, k, z, alpha, weighted):
     res = jobs.fit_weighted(jobs.pickup_points(spark, data_dir("sf0.001")), k, z, alpha, weighted)
     assert (res.initial_radius, res.final_radius, res.guesses) == (r0, r, g)
     assert [o for o, _ in res.centers] == [ids[c] for c in centers]
+    start, final, guesses, rows, _ = smallcover.cover(*distinct(p, w), k, z, alpha)
+    assert (start, final, guesses) == (r0, r, g)
+    assert [tuple(c) for c in distinct(p, w)[0][rows]] == [tuple(p[c]) for c in centers]
+
+
+def distinct(points, weights):
+    """Locations in order of their first point, with their whole weight."""
+    held = {}
+    for point, weight in zip(map(tuple, points), weights):
+        held[point] = held.get(point, 0) + int(weight)
+    return np.array(list(held)), np.array(list(held.values()))
+
+
+def test_large_coresets_are_covered_alike(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    one_task = jobs.coreset_kcenter_outliers(spark, folder, k=4, z=10, buckets=4).collect()
+    monkeypatch.setattr(jobs, "COVERED_IN_ONE_TASK", 0)
+    assert jobs.coreset_kcenter_outliers(spark, folder, k=4, z=10, buckets=4).collect() == one_task
 
 
 def test_greedy_trace_matches_brute_force(spark):
