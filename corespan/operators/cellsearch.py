@@ -11,7 +11,8 @@ sides, and only points of cells that can hold the best center are looked at.
   many as the parameters allow, not the data, and travel to the driver as one
   summary: uncovered weight, number of points, and the first point in order.
 * A pick compares the bounds of all cells.  Where both bounds agree, the cell's
-  score is known.  Cells that stay in doubt are divided further while they hold
+  score is known, and so it is where all cells in question hold one location
+  each.  Cells that stay in doubt are divided further while they hold
   many points; their last points are scored exactly by a join with the cells
   that the edge of the ball crosses.
 * After a pick only the cells on the edge of the covered area are summed again.
@@ -30,7 +31,9 @@ from pyspark.sql import functions as F
 
 from corespan.operators import grid
 
-DIVISIONS = 8
+# Cells to a ball's radius: as fine as fits in a summary of SUMMARY_CELLS, else the coarsest.
+DIVISIONS = (64, 16)
+SUMMARY_CELLS = 100_000
 FINER = 4
 FINEST = 512
 POINTS_SCORED = 2_000
@@ -44,26 +47,27 @@ def _sq_to(x, y, point) -> Column:
 
 @dataclass
 class Cells:
-    """Cells in row order with their uncovered weight, and the points in them that may become centers."""
+    """Cells in row order: uncovered weight, number of points, whether these may become centers, the first point."""
 
     side: float
     x: np.ndarray
     y: np.ndarray
     weight: np.ndarray
     points: np.ndarray
+    asked: np.ndarray
     first: np.ndarray
     first_x: np.ndarray
     first_y: np.ndarray
 
     @classmethod
-    def read(cls, located: DataFrame, side: float, uncovered: Column, candidate: Column) -> Cells:
-        first = F.min(F.when(candidate, F.struct("ord", "c0", "c1")))
+    def read(cls, located: DataFrame, side: float, uncovered: Column, candidate: Column,
+             most: int | None = None) -> Cells:
+        """Sum up the cells of ``located``, or some of them if there are more than ``most``."""
         found = (located.groupBy(_cell("c0", side).alias("x"), _cell("c1", side).alias("y"))
-                 .agg(F.sum(F.when(uncovered, F.col("w")).otherwise(0)).alias("weight"),
-                      F.count(F.when(candidate, 1)).alias("points"), first.alias("first"))
-                 .select("x", "y", "weight", "points", F.coalesce("first.ord", F.lit(-1)).alias("ord"),
-                         F.coalesce("first.c0", F.lit(0.0)).alias("c0"), F.coalesce("first.c1", F.lit(0.0)).alias("c1"))
-                 .toArrow())
+                 .agg(F.sum(F.when(uncovered, F.col("w")).otherwise(0)).alias("weight"), F.count("*").alias("points"),
+                      F.max(F.when(candidate, 1).otherwise(0)).alias("asked"), F.min(F.struct("ord", "c0", "c1")).alias("first"))
+                 .select("x", "y", "weight", "points", "asked", "first.*"))
+        found = (found.limit(most + 1) if most else found).toArrow()
         columns = [found[name].to_numpy() for name in found.column_names]
         order = np.lexsort((columns[0], columns[1]))
         return cls(side, *[c[order] for c in columns])
@@ -74,7 +78,7 @@ class Cells:
         width = int(self.x.max() - self.x.min()) + 4 * divisions + 8
         key = (self.y - self.y.min()) * width + self.x - self.x.min()
 
-        asked = key[self.points > 0]
+        asked = key[self.asked > 0]
 
         def rows(offsets: list[tuple[int, int]]) -> np.ndarray:
             reach: dict[int, int] = {}
@@ -82,7 +86,7 @@ class Cells:
                 reach[dy] = max(reach.get(dy, 0), dx)
             return np.array([[np.searchsorted(key, asked + dy * width - dx),
                               np.searchsorted(key, asked + dy * width + dx, "right")]
-                             for dy, dx in reach.items()]).reshape(-1, 2, len(asked))
+                             for dy, dx in reach.items()], dtype=np.int32).reshape(-1, 2, len(asked))
 
         return rows(inside), rows(inside + edge)
 
@@ -90,7 +94,7 @@ class Cells:
         """The least and the most weight that a ball around any point of each cell collects."""
         sums = np.append(0, np.cumsum(self.weight))
         found = np.zeros((2, len(self.x)), np.int64)
-        found[:, self.points > 0] = [(sums[s[:, 1]] - sums[s[:, 0]]).sum(axis=0) for s in spans]
+        found[:, self.asked > 0] = [(sums[s[:, 1]] - sums[s[:, 0]]).sum(axis=0) for s in spans]
         return found
 
 
@@ -116,11 +120,14 @@ class Search:
 
     def __init__(self, loc: DataFrame, ball: float, reach: float):
         self.ball, self.reach = ball, reach
-        side = grid.cell_side(ball, DIVISIONS)
         self.loc = loc
         self.centers: list[tuple[int, tuple[float, float]]] = []
-        self.cells = Cells.read(loc, side, F.lit(True), F.lit(True))
-        self.spans = self.cells.spans(DIVISIONS)
+        for self.divisions in DIVISIONS:
+            most = SUMMARY_CELLS if self.divisions > DIVISIONS[-1] else None
+            self.cells = Cells.read(loc, grid.cell_side(ball, self.divisions), F.lit(True), F.lit(True), most)
+            if most is None or len(self.cells.x) <= most:
+                break
+        self.spans = self.cells.spans(self.divisions)
 
     def uncovered(self) -> Column:
         """Whether a location is farther than ``reach`` from every center."""
@@ -134,7 +141,7 @@ class Search:
 
     def pick(self) -> tuple[int, int, tuple[float, float]]:
         """Score, order and place of the best next center; ties go to the first in order."""
-        cells, spans, divisions = self.cells, self.spans, DIVISIONS
+        cells, spans, divisions = self.cells, self.spans, self.divisions
         known: list[tuple[int, int, tuple[float, float]]] = []
         least = 1
         while True:
@@ -144,6 +151,11 @@ class Search:
             known += [(int(low[i]), int(cells.first[i]), (float(cells.first_x[i]), float(cells.first_y[i])))
                       for i in settled[np.argsort(cells.first[settled])[:1]]]
             doubtful = np.flatnonzero((low < high) & (high >= least))
+            if len(doubtful):
+                found, doubtful = self.settle(cells, doubtful, low[doubtful], divisions)
+                known += found
+                least = max([least, *[score for score, _, _ in found]])
+                doubtful = doubtful[high[doubtful] >= least]
             if not len(doubtful):
                 break
             if cells.points[doubtful].sum() <= POINTS_SCORED or divisions * FINER > FINEST:
@@ -169,20 +181,44 @@ class Search:
                    .join(asked, ["x", "y"], "left"))
         return Cells.read(located, grid.cell_side(self.ball, divisions), self.uncovered(), F.col("asked"))
 
+    @staticmethod
+    def edges(cells: Cells, doubtful: np.ndarray, divisions: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a doubtful cell (its number among them) and a cell with weight that the edge of its balls crosses."""
+        _, edge = grid.offsets(divisions, 2, exact_all_dims=True)
+        ahead = np.array(edge)
+        weighted = np.flatnonzero(cells.weight)
+        width = int(cells.x.max() - cells.x.min()) + 4 * divisions + 8
+        key = (cells.y[weighted] - cells.y.min()) * width + cells.x[weighted] - cells.x.min()
+        wanted = ((cells.y[doubtful] - cells.y.min()) * width + cells.x[doubtful] - cells.x.min())[:, None] + (
+            ahead[:, 1] * width + ahead[:, 0])
+        at = np.searchsorted(key, wanted)
+        owner, place = np.nonzero(np.append(key, -(1 << 62))[at] == wanted)
+        return owner, weighted[at[owner, place]]
+
+    def settle(self, cells: Cells, doubtful: np.ndarray, inside: np.ndarray, divisions: int):
+        """The best doubtful cell whose score follows from single locations, and the cells that stay in doubt."""
+        owner, other = self.edges(cells, doubtful, divisions)
+        single = cells.points == 1
+        open_ = ~single[doubtful]
+        open_[owner[~single[other]]] = True
+        dx = cells.first_x[doubtful[owner]] - cells.first_x[other]
+        dy = cells.first_y[doubtful[owner]] - cells.first_y[other]
+        met = np.where(dx * dx + dy * dy <= self.ball * self.ball, cells.weight[other], 0)
+        scores = inside + np.bincount(owner, met, len(doubtful)).astype(np.int64)
+        sure = np.flatnonzero(~open_)
+        best = sure[np.lexsort((cells.first[doubtful[sure]], -scores[sure]))[:1]]
+        return [(int(scores[i]), int(cells.first[doubtful[i]]),
+                 (float(cells.first_x[doubtful[i]]), float(cells.first_y[doubtful[i]]))) for i in best], doubtful[open_]
+
     def score(self, cells: Cells, doubtful: np.ndarray, inside: np.ndarray, divisions: int):
         """The best point of the doubtful cells, by a join with the points on the edge of their balls."""
-        _, edge = grid.offsets(divisions, 2, exact_all_dims=True)
         located = self.loc.withColumn("x", _cell("c0", cells.side)).withColumn("y", _cell("c1", cells.side))
         asked = self._table(x=cells.x[doubtful], y=cells.y[doubtful], inside=inside)
         candidates = located.join(asked, ["x", "y"]).select(
             F.col("ord").alias("id"), F.col("c0").alias("a0"), F.col("c1").alias("a1"), "inside", "x", "y")
-        # One row for each doubtful cell and each cell on its edge: points meet only along these.
-        ahead = np.array(edge)
-        x = (cells.x[doubtful][:, None] + ahead[:, 0]).ravel()
-        y = (cells.y[doubtful][:, None] + ahead[:, 1]).ravel()
-        held = np.isin(y * (1 << 31) + x, cells.y * (1 << 31) + cells.x)
-        links = self._table(px=np.repeat(cells.x[doubtful], len(edge))[held], py=np.repeat(cells.y[doubtful], len(edge))[held],
-                            x=x[held], y=y[held])
+        # Points meet only along these pairs of a doubtful cell and a cell on its edge.
+        owner, other = self.edges(cells, doubtful, divisions)
+        links = self._table(px=cells.x[doubtful[owner]], py=cells.y[doubtful[owner]], x=cells.x[other], y=cells.y[other])
         targets = located.where((F.col("w") > 0) & self.uncovered()).join(links, ["x", "y"]).select(
             "c0", "c1", "w", "px", "py")
         dx, dy = F.col("a0") - F.col("c0"), F.col("a1") - F.col("c1")
