@@ -52,6 +52,20 @@ def hopeless(points: np.ndarray, weights: np.ndarray, reach: float, k: int, z: i
     return sums[9 * k:].sum() > z
 
 
+def greedy(points: np.ndarray, weights: np.ndarray, k: int, radius: float, alpha: float) -> tuple[list[int], int]:
+    """Centers as rows in order of selection at one radius, and the weight left."""
+    ball, reach = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
+    centers, left = [], weights.copy()
+    scores = weight_near(points, points, weights, ball)
+    while len(centers) < k and left.any():
+        best = int(scores.argmax())
+        centers.append(best)
+        covered = np.flatnonzero((left > 0) & (sq_dists(points, points[best:best + 1])[:, 0] <= reach * reach))
+        scores -= weight_near(points, points[covered], left[covered], ball)
+        left[covered] = 0
+    return centers, int(left.sum())
+
+
 def cover(points: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float) -> tuple[float, float, int, list[int], int]:
     """First radius, final radius, guesses, centers as rows in order of selection, and the weight left.
 
@@ -60,22 +74,28 @@ def cover(points: np.ndarray, weights: np.ndarray, k: int, z: int, alpha: float)
     first = sq_dists(points[:k + z + 1], points[:k + z + 1])
     apart = first[first > 0]
     start = radius = math.sqrt(apart.min()) / 2 if len(apart) else 0.0
-    guesses = 0
+    guesses = 1
     while True:
-        guesses += 1
-        ball, reach = (1 + 2 * alpha) * radius, (3 + 4 * alpha) * radius
-        if not hopeless(points, weights, reach, k, z):
-            centers, left = [], weights.copy()
-            scores = weight_near(points, points, weights, ball)
-            while len(centers) < k and left.any():
-                best = int(scores.argmax())
-                centers.append(best)
-                covered = np.flatnonzero((left > 0) & (sq_dists(points, points[best:best + 1])[:, 0] <= reach * reach))
-                scores -= weight_near(points, points[covered], left[covered], ball)
-                left[covered] = 0
-            if left.sum() <= z:
-                return start, radius, guesses, centers, int(left.sum())
+        if not hopeless(points, weights, (3 + 4 * alpha) * radius, k, z):
+            centers, left = greedy(points, weights, k, radius, alpha)
+            if left <= z:
+                return start, radius, guesses, centers, left
         radius *= 2
+        guesses += 1
+
+
+def objective(points: np.ndarray, weights: np.ndarray, centers: list[int], z: int) -> float:
+    """The largest distance to the nearest center once the farthest ``z`` of the weight are left out."""
+    far = np.sqrt(np.min([sq_dists(points, points[c:c + 1])[:, 0] for c in centers], axis=0))
+    order = np.argsort(-far)
+    return float(far[order[min(np.searchsorted(np.cumsum(weights[order]), z, side="right"), len(order) - 1)]])
+
+
+def refined(points: np.ndarray, weights: np.ndarray, k: int, z: int, steps: int = 12) -> list[int]:
+    """Centers with the lowest objective among radii around the one that doubling finds."""
+    radius, centers = cover(points, weights, k, z, 0.0)[1::2][:2]
+    tried = [centers, *[greedy(points, weights, k, radius * 2 ** ((i - steps) / 4), 0.0)[0] for i in range(steps)]]
+    return min(tried, key=lambda found: objective(points, weights, found, z))
 
 
 def cover_runs(rows: DataFrame, runs: dict, dims: dict) -> dict:

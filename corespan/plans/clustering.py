@@ -22,6 +22,7 @@ from corespan.operators.ranking import top_k, with_position
 from corespan.session import new_folder, read_table, spread, write_job_table, write_table
 from corespan.sources.point_feed import parse_point_lines
 from corespan.sources.points import bucket_counts, bucketize, valid_points
+from corespan.sources.text_files import read_lines
 
 log = logging.getLogger("corespan")
 
@@ -456,33 +457,74 @@ def point_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_point_lines(read_table(spark, data_dir, "point_feed"))
 
 
-def _per_file(spark: SparkSession, data_dir: str, k: int, z: int, alpha: float, buckets: int | None) -> DataFrame:
+def _cover_groups(spark: SparkSession, pts: DataFrame, group: str, k: int, z: int, alpha: float,
+                  buckets: int | None) -> list[tuple]:
+    """Cluster the points of every ``group`` with more than ``z`` on their own, each in its own dimension.
+
+    Without ``buckets`` the cover runs on all points, otherwise on coresets.
+    One tuple per group: name, dimension, number of points, coreset size,
+    first and final radius, guesses, number of centers and objective.
+    """
     RunParams(k, z, alpha).validate()
-    pts = write_job_table(point_files(spark, data_dir).withColumn("dims", F.size("vec")), "file-points")
-    stats = pts.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"), F.max("dims").alias("dims")).collect()
-    files = {r["file_name"]: (int(r["n"]), int(r["dims"])) for r in stats if r["n"] > z}
-    schema = ("file_name string, dims int, n bigint, initial_radius double, final_radius double, guesses int, "
-              "centers int, objective double")
-    if not files:
-        return spark.createDataFrame([], schema)
-    dmax = max(d for _, d in files.values())
-    padded = len({d for _, d in files.values()}) > 1
-    mine = pts.filter(F.col("file_name").isin(list(files)))
-    gdims = {f: d for f, (_, d) in files.items()}
-    runs = {f: RunParams(k, z, alpha) for f in files}
+    stats = pts.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("d")).collect()
+    groups = {r[group]: (int(r["n"]), int(r["d"])) for r in stats if r["n"] > z}
+    if not groups:
+        return []
+    dmax = max(d for _, d in groups.values())
+    padded = len({d for _, d in groups.values()}) > 1
+    mine = pts.filter(F.col(group).isin(list(groups)))
+    gdims = {g: d for g, (_, d) in groups.items()}
+    runs = {g: RunParams(k, z, alpha) for g in groups}
+    sizes: dict = {}
+    start = time.monotonic()
     if buckets is None:
-        res = cover(cover_input(mine, dmax, grp="file_name"), runs, dmax, padded=padded, group_dims=gdims)
+        res = cover(cover_input(mine, dmax, grp=group), runs, dmax, padded=padded, group_dims=gdims)
     else:
-        src = with_coords(mine, dmax).select(F.col("file_name").alias("grp"), "point_id", *coord_names(dmax))
-        core = cs_ops.farthest_first(src, [(0, k + z + 1)], buckets, dmax)
-        core = write_job_table(core, "file-coresets")
+        src = with_coords(mine, dmax).select(F.col(group).alias("grp"), "point_id", *coord_names(dmax))
+        core = write_job_table(cs_ops.farthest_first(src, [(0, k + z + 1)], buckets, dmax), "coresets")
+        sizes = {r["grp"]: r["count"] for r in core.groupBy("grp").count().collect()}
+        log.info("round 1 (coresets): %.2fs", time.monotonic() - start)
+        start = time.monotonic()
         res, _ = _fit_coreset(core, k, z, alpha, k + z + 1, dims=dmax, group_runs=runs, padded=padded,
                               group_dims=gdims)
-    objs = _objectives(mine, {f: (f, res[f]) for f in res}, {f: z for f in res}, dmax, group_col="file_name",
-                       padded=padded)
-    rows = [(f, gdims[f], files[f][0], float(res[f].initial_radius), float(res[f].final_radius),
-             int(res[f].guesses), len(res[f].centers), objs[f]) for f in res]
-    return spark.createDataFrame(rows, schema)
+    log.info("cover: %.2fs", time.monotonic() - start)
+    start = time.monotonic()
+    objs = _objectives(mine, {g: (g, res[g]) for g in res}, {g: z for g in res}, dmax, group_col=group, padded=padded)
+    log.info("scoring: %.2fs", time.monotonic() - start)
+    for g, r in res.items():
+        log.info("centers of %s in selection order: %s", g, [_vec(c) for _, c in r.centers])
+    return [(g, gdims[g], groups[g][0], sizes.get(g), float(res[g].initial_radius), float(res[g].final_radius),
+             int(res[g].guesses), len(res[g].centers), objs[g]) for g in res]
+
+
+def _per_file(spark: SparkSession, data_dir: str, k: int, z: int, alpha: float, buckets: int | None) -> DataFrame:
+    pts = write_job_table(point_files(spark, data_dir), "file-points")
+    rows = [(name, d, n, *rest) for name, d, n, _, *rest in _cover_groups(spark, pts, "file_name", k, z, alpha, buckets)]
+    return spark.createDataFrame(rows, "file_name string, dims int, n bigint, initial_radius double, "
+                                       "final_radius double, guesses int, centers int, objective double")
+
+
+def kcenter_from_files(spark: SparkSession, folder: str, k: int = 9, z: int = 200, buckets: int = 16,
+                       alpha: float = 2.0) -> DataFrame:
+    """Coreset clustering of a folder of point text files; all files of one dimension are one point set.
+
+    A file's dimension stands in its name after the last ``-d``.  The valid
+    lines of a set are numbered by file name and position, however the files
+    are split for reading.
+    """
+    start = time.monotonic()
+    lines = read_lines(spark, folder)
+    if "file_name" not in lines.columns:
+        lines = lines.withColumn("file_name", F.col("file_path"))
+    valid = parse_point_lines(lines).withColumn("dims", F.size("vec"))
+    placed = write_job_table(with_position(valid, [F.asc("dims"), F.asc("file_name"), F.asc("point_id")], "place"),
+                             "numbered-points")
+    firsts = placed.groupBy("dims").agg(F.min("place").alias("first"))
+    pts = placed.join(firsts, "dims").select("dims", (F.col("place") - F.col("first")).alias("point_id"), "vec", "weight")
+    log.info("reading: %.2fs", time.monotonic() - start)
+    rows = [(d, *rest) for d, _, *rest in _cover_groups(spark, pts, "dims", k, z, alpha, buckets)]
+    return spark.createDataFrame(rows, "dims int, n bigint, coreset_size bigint, initial_radius double, "
+                                       "final_radius double, guesses int, centers int, objective double")
 
 
 def point_file_kcenter(spark: SparkSession, data_dir: str, k: int = 5, z: int = 10, buckets: int = 4,
