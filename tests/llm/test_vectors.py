@@ -88,6 +88,24 @@ def test_recall_on_the_table(spark, small):
     assert np.mean([len({i for i, _ in found[q]} & {i for i, _ in want[q]}) / 5 for q in want]) >= 0.9
 
 
+@pytest.mark.parametrize("size", [64, 256])
+def test_recall_holds_in_full_chunks_of_random_vectors(size):
+    draw = np.random.default_rng(1)
+    vectors = draw.normal(size=(40_000, size))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    ids = np.arange(len(vectors))
+    asked = (ids[:40], vectors[:40])
+    search = ann.CollisionSearch(asked, 5)
+    found = {q: [] for q in range(40)}
+    for at in range(0, len(ids), 16_384):
+        for q, near, scores in search((ids[at:at + 16_384], vectors[at:at + 16_384])):
+            found[q] += zip(-scores, near)
+    exact = vectors[:40] @ vectors.T
+    exact[ids[:40], ids[:40]] = -2
+    want = np.argsort(-exact, axis=1)[:, :5]
+    assert np.mean([len({i for _, i in sorted(found[q])[:5]} & set(want[q])) / 5 for q in found]) >= 0.95
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     some = spark.createDataFrame(odd_rows()[:5], SCHEMA)
