@@ -158,7 +158,8 @@ def manifest(leaves: DataFrame, row_id: str, group: str, leaf: str, block_levels
     """
     kept = [c for c in leaves.columns if c not in ("subroot", "root", "steps")]
     own = {c: f"own{i}" for i, c in enumerate(kept)}
-    rows = leaves.select([F.col(f"`{c}`").alias(name) for c, name in own.items()])
+    # Numbering reads the rows twice, so they are stored with their digests.
+    rows = write_job_table(leaves.select([F.col(f"`{c}`").alias(name) for c, name in own.items()]), "digests")
     order = [F.asc_nulls_first(own[group]), F.asc_nulls_first(own[row_id]), F.asc(own[leaf])]
     placed = write_job_table(with_position(rows, order, "place"), "leaves")
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from corespan.llm.bpe import _byte_symbols
 from corespan.operators.ranking import with_position
+from corespan.session import write_job_table
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIT_ROUNDS = 300
@@ -218,6 +219,7 @@ def pack(pieces: DataFrame, capacity: int, order: tuple[str, ...] = ("doc_id", "
     exceeds the capacity.  All columns travel, so drop ``ids`` if only the
     places matter.  An empty table stays empty.
     """
+    pieces = write_job_table(pieces, "pieces")  # numbering reads them twice
     numbered = with_position(pieces, [F.asc("length"), *[F.asc(c) for c in order]], "sequence_id")
     histogram = {r["length"]: r["count"] for r in numbered.groupBy("length").count().collect()}
     shared = pieces.sparkSession.sparkContext.broadcast(plan(histogram, capacity))
