@@ -112,11 +112,15 @@ Messages = list[tuple[int | None, str | None, str | None]]
 
 
 def _lines(messages: Messages) -> tuple[Lines, list[int]]:
-    """The lines of all messages (turn, role, text) without their markers, and the place of each line's message."""
+    """The lines of all messages (turn, role, text) and the place of each line's message.
+
+    Only messages without a role are searched for written markers, which are
+    removed: in others such a line start belongs to the text.
+    """
     lines, owners = [], []
     for at, (_, role, text) in enumerate(messages):
         for i, line in enumerate((text or "").split("\n")):
-            written = MARKER.match(line)
+            written = None if (role or "").strip() else MARKER.match(line)
             marked = SPEAKERS[written[1].lower()] if written else SPEAKERS.get((role or "").lower()) if i == 0 else None
             lines.append((i == 0 or written is not None, marked, line[written.end():] if written else line))
             owners.append(at)
@@ -148,12 +152,15 @@ def turns(messages: Messages, chances: dict[str, list[float]], entry: str | None
           leave: str | None = None) -> list[tuple[int | None, int, str, str]]:
     """(turn, part, role, text) for the messages (turn, role, text) of one conversation, or a segment of it, in order.
 
-    A message is cut into parts where the speaker changes.  Markers written
-    into the text are removed.
+    A message without a role is cut into parts where the speaker changes.
+    Roles with other names than the three known ones stay as they are.
     """
     lines, owners = _lines(messages)
     found: list[tuple[int, str, list[str]]] = []
     for at, role, (_, _, text) in zip(owners, speakers(lines, chances, entry, leave), lines):
+        given = (messages[at][1] or "").strip()
+        if given:
+            role = SPEAKERS.get(given.lower(), given)
         if found and found[-1][:2] == (at, role):
             found[-1][2].append(text)
         else:
@@ -212,8 +219,8 @@ def format_chats(chats: DataFrame) -> DataFrame:
     ``rendered`` is ``<|role|>``, the text and ``<|end|>`` on lines of their
     own; joined in order they are the formatted chat.
 
-    Null or unknown roles are recovered from the rest, null texts are empty
-    turns, and rows without turn number come first.  Rows that repeat a
+    Null and blank roles are recovered from the rest, others are kept, with
+    ``human`` and the like under their common name.  Null texts are empty turns, and rows without turn number come first.  Rows that repeat a
     turn number follow each other in the order of their text.  Conversations
     are decoded in segments of 512 turn numbers, so one of any length is spread
     over many tasks.  The roles at the segments' ends are those of the most

@@ -1,5 +1,10 @@
 """All chat turns here are made up for the tests."""
 
+import math
+from itertools import product
+
+import pytest
+
 from corespan.llm import chat, queries
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string"
@@ -28,6 +33,30 @@ def test_written_markers_split_a_message(spark):
         (0, "user", "What is two and two?\nPlease answer."), (1, "assistant", "Four."), (2, "user", "Thanks.")]
 
 
+def test_labelled_messages_keep_role_and_text(spark):
+    given = [("user", "Model: Toyota Corolla\nYear: 2011"), ("user", "System: Windows 11, the printer is offline"),
+             ("tool", "User: 3 rows found"), ("Human", "Thanks.")]
+    found = chat.format_chats(spark.createDataFrame([(1, i, role, text, "x") for i, (role, text) in enumerate(given)], SCHEMA))
+    assert [(r.role, r.text) for r in found.orderBy("turn").collect()] == [*given[:3], ("user", "Thanks.")]
+
+
+def test_short_conversations_take_the_best_of_all_role_sequences(spark):
+    rows = [(1, 0, None, "Can you help me?\nIt is urgent.", "x"), (1, 1, None, "Sure, here is how:\n1. Wait", "x"),
+            (1, 2, "user", "Thanks!", "x"), (1, 3, None, "You are welcome.", "x")]
+    chances = chat.line_chances(spark.createDataFrame(rows, SCHEMA))
+    lines, _ = chat._lines([(turn, role, text) for _, turn, role, text, _ in rows])
+    evidence = chat._evidence(lines, chances)
+
+    def score(roles):
+        total = math.log(chat.START[roles[0]]) + evidence[0][1][roles[0]]
+        for (starts, seen), before, role in zip(evidence[1:], roles, roles[1:]):
+            total += seen[role] + (chat.MOVE_TURN if starts else chat.MOVE_LINE)[before][role]
+        return total
+
+    best = max(score(roles) for roles in product(chat.ROLES, repeat=len(lines)))
+    assert score(chat.speakers(lines, chances)) == pytest.approx(best)
+
+
 def test_long_conversations_and_odd_rows(spark):
     rows = [(1, i, ("user", "assistant")[i % 2] if i % 10 else None, f"line {i}", "x") for i in range(2000)]
     rows += [(None, None, None, None, "x"), (2, None, "robot", "", "x"), (2, 1, "user", "a", "x"), (2, 1, "user", "a", "x")]
