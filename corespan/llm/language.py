@@ -245,6 +245,8 @@ def keep_recognised(docs: DataFrame) -> DataFrame:
     if not network.labels:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     bars = F.array(*[F.lit(b) for b in least_scores(docs.where(held_out), network)])
-    judged = predict(docs, network)
+    own = [f"own{i}" for i in range(len(docs.columns))]
+    named = docs.toDF(*own).withColumn("text", F.col(own[docs.columns.index("text")]))
+    judged = predict(named, network)
     sure = F.col("score") >= F.element_at(bars, _length_class() + 1)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & sure).select(docs.columns)
+    return judged.where((F.col("lang_pred") != UNKNOWN) & sure).select(own).toDF(*docs.columns)

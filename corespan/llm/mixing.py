@@ -74,8 +74,15 @@ def with_copies(docs: DataFrame, weights: list[float], total_share: float = 1.5,
 
 
 def mix(docs: DataFrame, weights: list[float], **options) -> DataFrame:
-    """The documents of the mix, each repeated as often as it is taken; same columns as ``docs``."""
-    taken = with_copies(docs, weights, **options)
+    """The documents of the mix, each repeated as often as it is taken.
+
+    All columns come back as they are, whatever their names.  Null texts have
+    no words: they are taken at their source's rate like the others.
+    """
+    own = [f"own{i}" for i in range(len(docs.columns))]
+    named = docs.toDF(*own)
+    place = {c: name for name, c in zip(own, docs.columns)}
+    taken = with_copies(named.select("*", *[F.col(place[c]).alias(c) for c in ("doc_id", "text", "source")]),
+                        weights, **options)
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies")))
-    return (taken.where("copies > 0").withColumn("_copy", repeats)
-            .select([F.col(f"`{c}`") for c in docs.columns]))
+    return taken.where("copies > 0").select(*own, repeats.alias("copy")).drop("copy").toDF(*docs.columns)

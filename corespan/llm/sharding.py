@@ -89,6 +89,13 @@ def _cuts(docs: DataFrame, shards: int) -> tuple[list[int], list[int]]:
     return splitters, [min(keys) for keys in later if keys]
 
 
+def _free_name(name: str, taken: set[str]) -> str:
+    """``name`` with as many underscores before it as it takes to clash with no column."""
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     """Write the rows of ``docs`` into ``shards`` shards of near-equal size and return them as read back.
 
@@ -105,16 +112,18 @@ def shard_by_bytes(docs: DataFrame, shards: int) -> DataFrame:
     """
     splitters, starts = _cuts(docs, shards)
     bounds = sorted({*splitters, *starts})
+    taken = {c.lower() for c in docs.columns}
+    key, span, file, place, rows, before = [_free_name(name, taken) for name in ("key", "range", "file", "place", "rows", "before")]
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot", "size", "text_crc32")]
-    ranged = (docs.select(*kept, _key().alias("_key"))
-              .withColumn("shard", _range_of(starts)("_key")).withColumn("_range", _range_of(bounds)("_key"))
-              .repartitionById(len(bounds) + 1, F.col("_range")).sortWithinPartitions("shard", "_key"))
-    stored = write_job_table(ranged.drop("_key", "_range"), "shards", ["shard"])
-
-    placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_place"))
-    files = write_job_table(placed.groupBy("shard", "_file").agg(F.count("*").alias("_rows")), "shard-files")
-    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    before = files.select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    return placed.join(F.broadcast(before), ["shard", "_file"]).select(
+    ranged = (docs.select(*kept, _key().alias(key))
+              .withColumn("shard", _range_of(starts)(key)).withColumn(span, _range_of(bounds)(key))
+              .repartitionById(len(bounds) + 1, F.col(span)).sortWithinPartitions("shard", key))
+    stored = write_job_table(ranged.drop(key, span), "shards", ["shard"])
+
+    placed = stored.select("*", F.col("_metadata.file_name").alias(file), F.col("_metadata.row_index").alias(place))
+    files = write_job_table(placed.groupBy("shard", file).agg(F.count("*").alias(rows)), "shard-files")
+    earlier = Window.partitionBy("shard").orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("shard", file, F.coalesce(F.sum(rows).over(earlier), F.lit(0)).alias(before))
+    return placed.join(F.broadcast(offsets), ["shard", file]).select(
         *kept, _size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), "shard",
-        (F.col("_before") + F.col("_place")).alias("slot"))
+        (F.col(before) + F.col(place)).alias("slot"))

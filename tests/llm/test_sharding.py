@@ -48,3 +48,11 @@ def test_shards_hold_whole_rows_in_folders_of_their_own(spark):
 
 def test_empty_table(spark):
     assert sharding.shard_by_bytes(spark.createDataFrame([], "doc_id long, text string"), 4).collect() == []
+
+
+def test_columns_with_the_names_of_helpers_stay(spark):
+    rows = [(i, "text " * i, *range(i, i + 7)) for i in range(20)]
+    names = ["key", "range", "file", "place", "rows", "before", "_key"]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} long" for n in names))
+    found = sharding.shard_by_bytes(docs, 3).select(docs.columns).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == rows
