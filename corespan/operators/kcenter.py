@@ -56,7 +56,7 @@ from pyspark.sql import types as T
 from corespan.functions.geometry import coord_names, sq_dist_cols
 from corespan.operators import cellsearch, grid, smallcover
 from corespan.operators.distance import ball_sums
-from corespan.session import storage_root
+from corespan.session import storage_root, write_job_table
 
 log = logging.getLogger("corespan")
 
@@ -282,15 +282,41 @@ def cover(points: DataFrame, runs: dict, dims: int, padded: bool = False, group_
     return state
 
 
+def cover_beside(points: DataFrame, p: RunParams, dims: int) -> CoverResult:
+    """The cover of one run whose points may already be served by fixed centers, in at most two dimensions.
+
+    ``points``: ``ord, c0.., w`` and ``near``, the squared distance to the
+    nearest fixed center (infinite without one).  At every radius the points
+    that a fixed center covers count as covered from the start; fixed centers
+    are not among the ``k``.
+    """
+    p.validate()
+    found = points.groupBy(*coord_names(dims)).agg(F.min("ord").alias("ord"), F.sum("w").cast("long").alias("w"),
+                                                   F.min("near").alias("near"))
+    loc = write_job_table(found.withColumn("grp", F.lit(0)), "locations")
+    first_radius = initial_radii(loc, {0: p.k + p.z + 1}, dims)[0]
+    return _search_cover(loc, p, first_radius, loc.agg(F.sum("w")).first(), dims)
+
+
 def _search_cover(loc: DataFrame, p: RunParams, first_radius: float, totals: tuple, dims: int) -> CoverResult:
-    """The cover of one run in at most two dimensions, center by center through the cells that can hold it."""
+    """The cover of one run in at most two dimensions, center by center through the cells that can hold it.
+
+    Locations whose squared distance ``near`` to a fixed center is within reach keep no weight of their own.
+    """
     result = CoverResult(initial_radius=first_radius, final_radius=first_radius, total_weight=int(totals[0]))
-    plane = loc.select("ord", "c0", (F.col("c1") if dims == 2 else F.lit(0.0)).alias("c1"), "w").persist()
+    fixed = ["near"] if "near" in loc.columns else []
+    stored = loc.select("ord", "c0", (F.col("c1") if dims == 2 else F.lit(0.0)).alias("c1"), "w", *fixed).persist()
     while True:
         result.guesses += 1
         ball, reach = (1 + 2 * p.alpha) * result.final_radius, (3 + 4 * p.alpha) * result.final_radius
         started = time.time()
+        plane = stored
+        if fixed:
+            plane = stored.withColumn("w", F.when(F.col("near") <= reach * reach, 0).otherwise(F.col("w"))).drop("near")
         cells = cellsearch.heaviest_cells(plane, reach, p.k, p.z)
+        if cells == []:
+            centers, left = [], 0
+            break
         if cells is not None:
             near = cellsearch.near_weight(plane, cells, reach).persist()
             centers, _, left = cellsearch.greedy(near, ball, reach, p.k)
@@ -300,7 +326,7 @@ def _search_cover(loc: DataFrame, p: RunParams, first_radius: float, totals: tup
             if left <= p.z:
                 break
         result.final_radius *= 2
-    plane.unpersist()
+    stored.unpersist()
     result.centers = [(order, point[:dims]) for order, point in centers]
     result.uncovered_weight = left
     return result

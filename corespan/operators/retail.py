@@ -12,7 +12,7 @@ tasks by its customers instead of landing in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corespan.operators.ranking import top_k, top_k_per_group, with_position
@@ -112,3 +112,26 @@ def country_summary(tx: DataFrame) -> DataFrame:
     total = (triples.groupBy("product_id", "customer_id").agg(F.sum("n").alias("n"))
              .groupBy("product_id").agg(*by_product).agg(*counts))
     return countries.unionByName(total.select(F.lit(None).cast("string").alias("country"), "*"))
+
+
+def cohort_activity(tx: DataFrame) -> DataFrame:
+    """``cohort_month, months_later, cohort_size, active, retention`` for customers by the month of their first purchase.
+
+    Purchases are reduced to one row per customer and month first.  Every
+    customer is active in the first month, so the size of a cohort is its
+    activity there.
+    """
+    month = F.trunc(F.to_date("invoice_ts"), "month").alias("month")
+    months = purchases(tx).select("customer_id", month).distinct()
+    since = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    later = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    active = since.groupBy("cohort_month", later.cast("int").alias("months_later")).agg(F.count("*").alias("active"))
+    size = F.first("active").over(Window.partitionBy("cohort_month").orderBy("months_later"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_later", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def customer_breadth(tx: DataFrame) -> DataFrame:
+    """``customer_id, products, orders``: how many different products and orders each customer has bought."""
+    return purchases(tx).groupBy("customer_id").agg(
+        F.count_distinct("product_id").alias("products"), F.count_distinct("transaction_id").alias("orders"))

@@ -11,9 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corespan.operators.ranking import top_k
+from corespan.operators.ranking import top_k, top_k_per_group
+from corespan.session import write_job_table
 
 STRATEGIES = ("direct", "salted", "partial")
+# Words in the most documents: their counts travel to every task.
+FREQUENT_WORDS = 10_000
 
 
 def tokens(docs: DataFrame, doc_col: str = "doc_id", text_col: str = "text",
@@ -81,3 +84,27 @@ def vocabulary_stats(counts: DataFrame, by: list[str] | None = None) -> DataFram
             "mean_word_length"),
     ]
     return counts.groupBy(*by).agg(*aggs)
+
+
+def keywords(docs: DataFrame, k: int) -> DataFrame:
+    """``doc_id, rank, word, occurrences, score``: the ``k`` words that set each document apart.
+
+    The score is the number of occurrences times ln(documents / documents with
+    the word), to six decimals; ties are in binary word order.  Empty tokens
+    are no words, documents without text do not count.
+
+    A word that most documents share would put all of them on one join key.
+    The most frequent words are therefore looked up in a small broadcast table,
+    and each of the others is at most one in ``FREQUENT_WORDS`` rows.
+    """
+    total = docs.where(F.col("text").isNotNull()).count()
+    counts = write_job_table(term_counts(docs).where("word != ''"), "term-counts")
+    spread = write_job_table(counts.groupBy("word").agg(F.count("*").alias("documents")), "document-frequencies")
+    frequent = spread.orderBy(F.desc("documents"), "word").limit(FREQUENT_WORDS)
+    looked_up = counts.join(F.broadcast(frequent), "word", "left")
+    others = looked_up.where("documents IS NULL").drop("documents").join(spread, "word")
+    score = F.round(F.col("occurrences") * F.log(F.lit(float(total)) / F.col("documents")), 6)
+    scored = looked_up.where("documents IS NOT NULL").unionByName(others).select(
+        "doc_id", "word", "occurrences", score.alias("score"))
+    return top_k_per_group(scored, k, ["doc_id"], [F.desc("score"), F.asc("word")]).select(
+        "doc_id", "rank", "word", "occurrences", "score")

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corespan.functions.geometry import coord_names, with_coords
+from corespan.functions.geometry import coord_names, sq_dist_to_point, with_coords
 from corespan.operators import coreset as cs_ops
 from corespan.operators import distance
-from corespan.operators.kcenter import RunParams, cover, cover_coresets, greedy_at_radius, initial_radii, locations
-from corespan.operators.ranking import top_k, with_position
+from corespan.operators.kcenter import (RunParams, cover, cover_beside, cover_coresets, greedy_at_radius, initial_radii,
+                                        locations)
+from corespan.operators.ranking import top_k, top_k_per_group, with_position
+from corespan.operators.retail import customer_breadth
+from corespan.plans.checks import report
 from corespan.session import new_folder, read_table, spread, write_job_table, write_table
 from corespan.sources.point_feed import parse_point_lines
 from corespan.sources.points import bucket_counts, bucketize, valid_points
@@ -387,6 +390,90 @@ def kcenter_assignments_weighted(spark: SparkSession, data_dir: str, k: int = 12
     return result
 
 
+def fit_pickups(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                alpha: float = 2.0) -> DataFrame:
+    """Fit centers on ``pickup_points`` and store them for later days: ``center_idx, center_id, vec, limit``.
+
+    ``limit`` is the objective of the fit, the largest distance that it explains.
+    """
+    pts = pickup_points(spark, data_dir).persist()
+    n = pts.count()
+    r, _, _ = _coreset_run(spark, pts, k, z, buckets, alpha, n)
+    limit = _summary_objective(spark, pts, r, z, n)
+    pts.unpersist()
+    return write_job_table(_centers_df(spark, r).withColumn("limit", F.lit(limit)), "fitted-centers")
+
+
+def score_pickups(points: DataFrame, fit: DataFrame) -> DataFrame:
+    """Each point's nearest center of a stored ``fit``; outliers lie beyond the limit of the fit."""
+    limit = fit.select("limit").first()[0]
+    near = distance.nearest(points, fit, DIMS).select("point_id", "center_idx", F.sqrt("sq_dist").alias("dist"))
+    return near.withColumn("is_outlier", F.col("dist") > F.lit(limit))
+
+
+def score_new_pickups(spark: SparkSession, data_dir: str, k: int = 12, z: int = 200, buckets: int = 16,
+                      alpha: float = 2.0) -> DataFrame:
+    """A later day's valid locations (``new_pickup_points``) labelled with the centers of the earlier day.
+
+    Reports the (z+1)-th largest distance of the new points beside the limit
+    of the fit: a much larger one says that the centers have aged.
+    """
+    fit = fit_pickups(spark, data_dir, k, z, buckets, alpha)
+    new = spread(valid_points(read_table(spark, data_dir, "new_pickup_points"), DIMS).select("point_id", "vec"))
+    scored = write_job_table(score_pickups(new, fit), "scored-pickups")
+    report("limit of the fit", fit.select("limit").first()[0])
+    farthest = scored.select("dist").orderBy(F.desc("dist")).limit(z + 1).agg(F.count("*"), F.min("dist")).first()
+    report("same distance of the new points", farthest[1] if farthest[0] > z else None)
+    return scored
+
+
+def customer_kcenter(spark: SparkSession, data_dir: str, k: int = 5, z: int = 10, alpha: float = 0.0) -> DataFrame:
+    """Customers grouped by how many products and orders they bought; the ``z`` most unusual are outliers.
+
+    The labelled customers are written and read back.
+    """
+    customers = write_job_table(customer_breadth(read_table(spark, data_dir, "invoice_lines")), "customer-breadth")
+    pts = customers.select(F.col("customer_id").alias("point_id"),
+                           F.array(F.col("products").cast("double"), F.col("orders").cast("double")).alias("vec"))
+    res = fit_weighted(pts, k, z, alpha, weighted=False)
+    report("centers in selection order", [o for o, _ in res.centers])
+    labels = label_points(pts, _centers_df(spark, res), z).withColumnRenamed("point_id", "customer_id")
+    return write_job_table(customers.join(labels, "customer_id"), "labelled-customers")
+
+
+def new_depot_sites(spark: SparkSession, data_dir: str, k: int = 5, z: int = 200, alpha: float = 0.0) -> DataFrame:
+    """Up to ``k`` sites that best complement the depots, each with the objective that it leads to.
+
+    Depots stay open: what they cover at a radius needs no new site.
+    """
+    pts = pickup_points(spark, data_dir)
+    dep = depots(pts)
+    if dep.isEmpty():
+        served = pts.select("point_id", "vec", F.lit(float("inf")).alias("near"))
+    else:
+        served = distance.nearest(pts, dep, DIMS, keep=("vec",)).select("point_id", "vec", F.col("sq_dist").alias("near"))
+    served = write_job_table(with_coords(served, DIMS), "depot-distances")
+    _validate(k, z, alpha, served.count())
+    own = served.select(F.col("point_id").alias("ord"), *coord_names(DIMS), F.lit(1).alias("w"), "near")
+    sites = cover_beside(own, RunParams(k, z, alpha), DIMS).centers
+    return _site_gains(served, sites, z)
+
+
+def _site_gains(served: DataFrame, sites: list, z: int) -> DataFrame:
+    """``site_idx, point_id, vec, objective``: the (z+1)-th largest distance once each site and those before it are open."""
+    schema = "site_idx int, point_id bigint, vec array<double>"
+    rows = served.sparkSession.createDataFrame([(i, int(o), _vec(c)) for i, (o, c) in enumerate(sites)], schema)
+    if not sites:
+        return rows.withColumn("objective", F.lit(None).cast("double"))
+    cs = [F.col(c) for c in coord_names(DIMS)]
+    to_sites = [sq_dist_to_point(cs, c) for _, c in sites]
+    after = [F.struct(F.lit(i).alias("site_idx"), F.least("near", *to_sites[:i + 1]).alias("sq_dist"))
+             for i in range(len(sites))]
+    dists = served.select(F.inline(F.array(*after)))
+    last = top_k_per_group(dists, z + 1, ["site_idx"], [F.desc("sq_dist")]).where(F.col("rank") == z + 1)
+    return rows.join(last.select("site_idx", F.sqrt("sq_dist").alias("objective")), "site_idx")
+
+
 def _objectives(points: DataFrame, results: dict, zs: dict, dims: int, group_col: str | None = None,
                 padded: bool = False) -> dict:
     """Per run: (z+1)-th largest distance from a point of its group to the run's nearest center.

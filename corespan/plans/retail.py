@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corespan.operators import retail
+from corespan.operators import overlap, retail
 from corespan.plans.checks import assert_same_table, report
 from corespan.session import read_table, write_job_table
 from corespan.sources.invoice_feed import invoice_rejects, parse_invoice_lines
@@ -60,6 +60,19 @@ def country_purchase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.country_summary(_lines(spark, data_dir))
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For customers by month of their first purchase: how many buy in each later month."""
+    return retail.cohort_activity(_lines(spark, data_dir))
+
+
+def related_products(spark: SparkSession, data_dir: str, h: int = 10, country: str = "all") -> DataFrame:
+    """For every product the ``h`` others whose buyers overlap most with its own."""
+    pairs = retail.product_customers(_lines(spark, data_dir), country)
+    return overlap.most_similar(pairs, "product_id", "customer_id", h).select(
+        F.col("item").alias("product_id"), "rank", F.col("related").alias("related_id"),
+        F.col("shared").alias("shared_buyers"), "similarity")
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows of each of the project's input tables."""
     return _row_counts(spark, data_dir, PROJECT_TABLES)
@@ -190,6 +203,28 @@ SELECT NULL, CAST(count(*) AS BIGINT), CAST(count(DISTINCT (product_id, customer
 FROM ({_PURCHASES})
 """
 
+CUSTOMER_RETENTION_SQL = f"""
+WITH months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_ts) AS DATE) AS month FROM ({_PURCHASES})),
+cohorts AS (SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, cohort_size,
+       count(*) AS active, count(*) / CAST(cohort_size AS DOUBLE) AS retention
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, month, cohort_size
+"""
+
+RELATED_PRODUCTS_SQL = f"""
+WITH pairs AS ({DISTINCT_PRODUCT_CUSTOMER_SQL}),
+buyers AS (SELECT product_id, count(*) AS n FROM pairs GROUP BY product_id),
+shared AS (SELECT a.product_id, b.product_id AS related_id, count(*) AS shared_buyers
+           FROM pairs a JOIN pairs b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY ALL),
+scored AS (SELECT s.*, s.shared_buyers / CAST(a.n + b.n - s.shared_buyers AS DOUBLE) AS similarity
+           FROM shared s JOIN buyers a USING (product_id) JOIN buyers b ON b.product_id = s.related_id)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, related_id) AS INTEGER) AS rank,
+       related_id, shared_buyers, similarity
+FROM scored QUALIFY rank <= 10
+"""
+
 ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {t}" for t in PROJECT_TABLES)
 

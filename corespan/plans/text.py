@@ -48,6 +48,11 @@ def vocabulary_stats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_word_length")
 
 
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each document that are frequent in it and rare elsewhere."""
+    return text.keywords(_docs(spark, data_dir), k)
+
+
 def word_count_from_files(spark: SparkSession, path: str) -> DataFrame:
     """Word counts of a folder of text files in which every line is a document.
 
@@ -123,6 +128,17 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM text_lines) AS documents,
 FROM ({WORD_COUNT_SQL})
 """
 
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH counts AS (SELECT * FROM ({DOCUMENT_TERM_COUNTS_SQL}) WHERE word <> ''),
+spread AS (SELECT word, count(*) AS documents FROM counts GROUP BY word),
+scored AS (SELECT doc_id, word, occurrences, round(occurrences * ln(
+               (SELECT count(*) FROM text_lines WHERE text IS NOT NULL) / CAST(documents AS DOUBLE)), 6) AS score
+           FROM counts JOIN spread USING (word))
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, occurrences, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched number of distinct words in the corpus."""
