@@ -5,14 +5,21 @@ classes and branches them by a minwise token that it selects: classes stay
 together while they agree on the tokens chosen so far.  A node that has become
 small is compared exhaustively on short sketches; larger ones branch on.  Two
 sets of similarity s stay together through d branchings with probability s^d,
-so independent trees are repeated until a pair at the threshold is all but
-certain to meet.  Sketches that look close enough make up families, whose
-members are compared on their full shingle sets, and confirmed links are
-joined into components.
+so as many independent trees are grown as a pair at the threshold needs to
+meet with probability ``RECALL`` in the deepest nodes, the worst case.
+Sketches that look close enough make up families, whose members are compared
+on their full shingle sets, and confirmed links are joined into components.
+
+A node that stays large down to the last branching is as a rule one family of
+near copies.  Its members first meet some representatives and a part of the
+others, which links such a family at a cost in proportion to its size.  Only
+members that are then still apart from the node's largest component are
+compared with everyone else, so no link is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,8 +32,8 @@ from corespan.llm.shingles import draws, minwise, mix, shingle_sets, text_blocks
 from corespan.session import write_job_table
 
 MINIMA = 128
-TREES = 16
-DEPTH = 6
+RECALL = 0.999
+DEPTH = 5
 LEAF = 192
 # A sketch compares one byte of each minimum.  Its estimate has a standard
 # deviation of 0.036 at a similarity of 0.8; pairs up to four of them below the
@@ -76,13 +83,13 @@ def _sets(width: int):
     return F.arrow_udf(run, "array<long>")
 
 
-def _leaves(classes: DataFrame) -> DataFrame:
-    """``node`` and ``member`` of every node that is small enough to compare.
+def _branched(classes: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``member`` of the nodes small enough to compare, and of those still large after ``DEPTH`` branchings.
 
-    Nodes still large after ``DEPTH`` branchings are cut into blocks, and each
-    pair of blocks is a node, so none of their pairs is missed.
+    The large ones come with the number of their members, ``count``.
     """
-    order = [np.argsort(draws(MINIMA, 100 + tree))[:DEPTH].tolist() for tree in range(TREES)]
+    trees = math.ceil(math.log(1 - RECALL) / math.log1p(-min(least, 0.99) ** DEPTH))
+    order = np.resize(np.argsort(draws(MINIMA, 100)), (trees, DEPTH)).tolist()
     tokens = [F.struct(F.lit(tree).alias("tree"),
                        F.array(*[F.col("minima")[p] for p in places]).alias("tokens"))
               for tree, places in enumerate(order)]
@@ -100,14 +107,44 @@ def _leaves(classes: DataFrame) -> DataFrame:
             large = large.join(paths, ["member", "tree"])
         rows = large.select("member", "tree", "tokens",
                             F.xxhash64("node", F.col("tokens")[depth]).alias("node"))
-    blocks = F.ceil(F.col("count") / (LEAF // 2)).cast("int")
-    own = F.pmod(F.xxhash64("member", "node"), blocks).cast("int")
-    other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    cut = (large.withColumn("own", own).withColumn("other", other)
-           .select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "member"))
-    for leaves in found:
-        cut = cut.union(leaves)
-    return cut
+    small = found[0]
+    for leaves in found[1:]:
+        small = small.union(leaves)
+    return small, large.select("node", "member", "count")
+
+
+def _with_representatives(large: DataFrame) -> DataFrame:
+    """Large nodes dealt into parts of about half a leaf, with a quarter of a leaf of representatives in every part."""
+    parts = F.ceil(F.col("count") / (LEAF // 2)).cast("int")
+    draw = F.xxhash64("member", "node")
+    chosen = F.pmod(draw, F.col("count")) < LEAF // 4
+    part = F.when(chosen, F.sequence(F.lit(0), parts - 1)).otherwise(
+        F.array(F.pmod(F.xxhash64(draw), parts).cast("int")))
+    return large.select("node", "member", F.explode(part).alias("part")).select(
+        F.xxhash64("node", "part").alias("node"), "member")
+
+
+def _still_apart(large: DataFrame, components: DataFrame) -> DataFrame:
+    """Nodes in which all members outside a large node's main component meet each other and that component.
+
+    Both sides are cut into blocks of half a leaf; pairs of blocks that lie
+    within the main component are left out.
+    """
+    placed = write_job_table(
+        large.join(components.withColumnRenamed("node", "member"), "member", "left")
+        .select("node", "member", "count", F.coalesce("component", "member").alias("component")), "placed-members")
+    sizes = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("node").agg(F.max(F.struct("size", "component")).alias("main"))
+    open_ = placed.join(main, "node").where(F.col("main.size") < F.col("count"))
+    half = LEAF // 2
+    apart = F.ceil((F.col("count") - F.col("main.size")) / half).cast("int")
+    joined = F.ceil(F.col("main.size") / half).cast("int")
+    is_main = F.col("component") == F.col("main.component")
+    draw = F.xxhash64("member", "node")
+    own = F.when(is_main, apart + F.pmod(draw, joined)).otherwise(F.pmod(draw, apart)).cast("int")
+    others = F.sequence(F.lit(0), F.when(is_main, apart).otherwise(apart + joined) - 1)
+    return open_.select("node", "member", own.alias("own"), F.explode(others).alias("other")).select(
+        F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "member")
 
 
 Adjacency = Callable[[pa.Table], Callable[[int, int], np.ndarray]]
@@ -217,6 +254,13 @@ def _confirmed(docs: DataFrame, leaves: DataFrame, families: DataFrame, width: i
     return _links(groups.join(sets, "member").select("node", "member", "shingles"), _sets_close(least))
 
 
+def _compared(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int, least: float) -> DataFrame:
+    """Confirmed links between classes that meet in ``nodes``."""
+    nodes = write_job_table(nodes, "path-leaves")
+    possible = _links(nodes.join(classes.select("member", "n_shingles", "sketch"), "member"), _sketches_close(least))
+    return _confirmed(docs, nodes, connected_components(possible), width, least)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -236,11 +280,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, least: float = 0.8) -> Data
     classes = write_job_table(
         named.withColumnRenamed("doc_id", "member").join(first, ["set_key", "member"])
         .dropDuplicates(["member", "set_key"]), "shingle-classes")
-    leaves = write_job_table(_leaves(classes), "path-leaves")
-    possible = _links(leaves.join(classes.select("member", "n_shingles", "sketch"), "member"), _sketches_close(least))
-    links = _confirmed(docs, leaves, connected_components(possible), width, least)
-
-    found = connected_components(links).withColumnRenamed("node", "member")
+    small, large = _branched(classes, least)
+    links = write_job_table(_compared(docs, classes, small.union(_with_representatives(large)), width, least), "confirmed-links")
+    found = connected_components(links)
+    if not large.isEmpty():
+        apart = write_job_table(_still_apart(large, found), "members-apart")
+        if not apart.isEmpty():
+            found = connected_components(links.union(_compared(docs, classes, apart, width, least)))
+    found = found.withColumnRenamed("node", "member")
     named_classes = first.join(found, "member", "left").select(
         "set_key", F.coalesce("component", "member").alias("component_id"))
     rows = features.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("set_key")).alias("set_key"))

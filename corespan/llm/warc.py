@@ -29,6 +29,8 @@ from corespan.session import new_folder, write_job_table
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+# Compressed bytes that one task reads back; the index alone is too small to tell.
+READ_BYTES = 64 << 20
 # Seekable format: the table is a skippable frame that ends in its own magic number.
 SKIPPABLE_MAGIC = 0x184D2A5E
 SEEK_TABLE_MAGIC = 0x8F92EAB1
@@ -131,9 +133,12 @@ def write_archives(pages: DataFrame, least_revisit: int = 0, date: str = "1970-0
 
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     ready = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    first = (ready.where(F.octet_length("payload") >= least_revisit).groupBy("digest")
-             .agg(F.min("page_id").alias("first")))
-    rows = ready.join(first, "digest", "left").select("page_id", "url", "payload", "digest", "first")
+    # Copies meet by their digests alone; payloads are then matched by page, so copies do not gather in one task.
+    digests = write_job_table(ready.where(F.octet_length("payload") >= least_revisit).select("page_id", "digest"),
+                              "payload-digests")
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("first"))
+    revisits = digests.join(first, "digest").where("page_id > first").distinct()
+    rows = ready.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "first")
     return write_job_table(rows.mapInArrow(run, INDEX), "warc-index")
 
 
@@ -176,5 +181,7 @@ def read_archives(index: DataFrame, html: bool = True) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)] if rows
                                              else [pa.array([], t) for t in types[:len(names)]], names=names)
 
-    together = index.repartition("archive", "frame").sortWithinPartitions("archive", "frame", "offset")
+    stored = index.select("archive", "frame", "frame_bytes").distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-stored // READ_BYTES))
+    together = index.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame", "offset")
     return together.mapInArrow(run, columns)

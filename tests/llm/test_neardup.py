@@ -2,6 +2,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from corespan.llm import neardup, queries
 from corespan.llm.components import connected_components
@@ -82,6 +83,33 @@ def test_large_families_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in neardup.near_duplicates(docs).collect()} == {0}
 
 
+def test_a_family_costs_in_proportion_to_its_size(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "LEAF", 16)
+    rows = {}
+    for n in (200, 800):
+        large = spark.range(n).select(F.lit(1).cast("long").alias("node"), F.col("id").alias("member"), F.lit(n).cast("long").alias("count"))
+        together = spark.range(n).select(F.col("id").alias("node"), F.lit(0).cast("long").alias("component"))
+        assert neardup._still_apart(large, together).isEmpty()
+        alone = together.where("node <> 5")  # one member is not linked yet: it has to meet all others
+        met = neardup._still_apart(large, alone)
+        assert met.join(met.where("member = 5").select("node"), "node").select("member").distinct().count() == n
+        rows[n] = neardup._with_representatives(large).count() + met.count()
+    assert rows[800] < 5 * rows[200]
+
+
+def test_pairs_that_share_a_common_passage_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "LEAF", 8)  # so that every path goes down to the last branching
+    passage = [f"common{i}" for i in range(150)]
+    rows = []
+    for pair in range(80):
+        own = [f"own{pair}x{i}" for i in range(60)]
+        rows += [(2 * pair, " ".join(passage + own)), (2 * pair + 1, " ".join(passage + own[:20] + [f"other{pair}x{i}" for i in range(17)] + own[37:]))]
+    want = brute_force(rows, 5)
+    assert {c for _, c, _ in want.values()} == set(range(0, 160, 2))
+    found = neardup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == want
+
+
 def test_empty_table(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
