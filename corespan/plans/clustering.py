@@ -152,7 +152,7 @@ def ball_weights(spark: SparkSession, data_dir: str, radius: float = 0.0002) ->
 def repartition_balanced(spark: SparkSession, data_dir: str, buckets: int = 16) -> DataFrame:
     """Store valid points by bucket = id mod L for reuse; report rows per bucket."""
     pts = bucketize(pickup_points(spark, data_dir), buckets)
-    stored = write_job_table(pts.repartition(buckets, "bucket"), "bucketed-points")
+    stored = write_job_table(pts.repartitionById(buckets, "bucket"), "bucketed-points")
     return bucket_counts(stored.drop("bucket"), buckets)
 
 
