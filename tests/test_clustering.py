@@ -112,7 +112,7 @@ def test_traversal_fixtures(spark):
     assert [(r["point_id"], r["weight"]) for r in got] == [(0, 2), (2, 1)]
 
 
-def test_coreset_matches_brute_force_and_distributed_traversal(spark, monkeypatch):
+def test_coreset_matches_brute_force(spark):
     p, _, ids = small_table(spark)
     buckets, m = 4, 20
     core = jobs._coreset(jobs.pickup_points(spark, data_dir("sf0.001")), 4, 15, buckets)
@@ -125,9 +125,28 @@ def test_coreset_matches_brute_force_and_distributed_traversal(spark, monkeypatc
             want[(b, j)] = (ids[rows[pk]], int(wt))
     assert got == want
     assert sum(v[1] for v in got.values()) == len(ids)
-    monkeypatch.setattr(coreset_ops, "GROUPED_BUCKET_MAX", 0)
-    core2 = jobs._coreset(jobs.pickup_points(spark, data_dir("sf0.001")), 4, 15, buckets)
-    assert {(r["bucket"], r["pick"]): (r["point_id"], r["weight"]) for r in core2.collect()} == want
+
+
+@pytest.mark.parametrize("part_rows, merged_rows", [(40, 60), (1000, 3), (100_000, 200_000)])
+def test_traversal_does_not_depend_on_the_parts(spark, part_rows, merged_rows):
+    # A coarse lattice has many repeated locations and equal distances.
+    points = np.random.default_rng(5).integers(0, 12, size=(400, 2)) / 4
+    src = frame(spark, [tuple(map(float, p)) for p in points]).select(
+        F.lit(0).alias("grp"), "point_id", F.col("vec")[0].alias("c0"), F.col("vec")[1].alias("c1"))
+    got = coreset_ops.farthest_first(src, [(0, 12), (1, 5)], 1, 2, part_rows=part_rows,
+                                     merged_rows=merged_rows).collect()
+    for run, m in ((0, 12), (1, 5)):
+        picks, weights = brute.traversal(points, m)
+        mine = sorted((r for r in got if r["run"] == run), key=lambda r: r["pick"])
+        assert [(r["point_id"], r["weight"]) for r in mine] == list(zip(picks, weights))
+        for r in mine[1:]:
+            assert r["dist"] == np.sqrt(brute.sq(points[[r["point_id"]]], points[picks[:r["pick"]]]).min())
+        assert mine[0]["dist"] is None
+
+
+def test_traversal_of_no_points(spark):
+    none = spark.createDataFrame([], "grp int, point_id long, c0 double")
+    assert coreset_ops.farthest_first(none, [(0, 3)], 4, 1).collect() == []
 
 
 def test_coreset_report_is_consistent(spark):
