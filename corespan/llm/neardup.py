@@ -114,10 +114,17 @@ def _branched(classes: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_representatives(large: DataFrame) -> DataFrame:
-    """Large nodes dealt into parts of about half a leaf, with a quarter of a leaf of representatives in every part."""
+    """Large nodes dealt into parts of about half a leaf, with a quarter of a leaf of representatives in every part.
+
+    The smallest member is always one of them.  Groups are linked to their
+    smallest member, so the parts, and mostly the trees, repeat the same links
+    of a family instead of each adding its own.
+    """
+    smallest = large.groupBy("node").agg(F.min("member").alias("smallest"))
+    large = large.join(smallest, "node")
     parts = F.ceil(F.col("count") / (LEAF // 2)).cast("int")
     draw = F.xxhash64("member", "node")
-    chosen = F.pmod(draw, F.col("count")) < LEAF // 4
+    chosen = (F.col("member") == F.col("smallest")) | (F.pmod(draw, F.col("count")) < LEAF // 4)
     part = F.when(chosen, F.sequence(F.lit(0), parts - 1)).otherwise(
         F.array(F.pmod(F.xxhash64(draw), parts).cast("int")))
     return large.select("node", "member", F.explode(part).alias("part")).select(
