@@ -12,16 +12,21 @@ where it matters.  Internally coordinates become columns ``c0..c{d-1}``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corespan.functions.geometry import coord_names, sq_dist_cols, with_coords
+from corespan.functions.search import CenterTree
 from corespan.operators import grid
 from corespan.session import storage_root
 
-# Largest center set shipped to every task as one array row.  Above it the
-# nearest-center search runs as a grid join instead.
-BROADCAST_CENTERS_MAX = 20_000
+# Largest center set shared with every task, about 100 bytes a center.  Above it
+# the nearest-center search runs as a grid join instead.
+BROADCAST_CENTERS_MAX = 500_000
 
 
 def _coords(prefix: str, dims: int):
@@ -43,10 +48,6 @@ def pairwise(points: DataFrame, centers: DataFrame, dims: int,
         "dist", F.sqrt("sq_dist"))
 
 
-def _small(df: DataFrame, limit: int = BROADCAST_CENTERS_MAX) -> bool:
-    return df.limit(limit + 1).count() <= limit
-
-
 def within(left: DataFrame, right: DataFrame, radius: float, dims: int,
            left_id: str = "left_id", right_id: str = "right_id") -> DataFrame:
     """All pairs with squared distance <= radius * radius (inclusive), via neighbouring grid cells."""
@@ -107,37 +108,37 @@ def ball_sums(cands: DataFrame, targets: DataFrame, params: DataFrame, dims: int
     return out if keep_all else out.filter(F.col("s") > 0)
 
 
-def centers_array(centers: DataFrame, dims: int, idx_col: str = "center_idx", id_col: str = "center_id") -> DataFrame:
-    """One row holding all centers as ``cs: array<struct<idx, id, c0..>>`` in index order."""
-    c = with_coords(centers, dims)
-    fields = [F.col(idx_col).alias("idx"), F.col(id_col).alias("id")] + [F.col(n) for n in coord_names(dims)]
-    return c.agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("cs"))
-
-
 def nearest(points: DataFrame, centers: DataFrame, dims: int, keep: tuple[str, ...] = ()) -> DataFrame:
     """``point_id, center_idx, center_id, sq_dist`` (plus ``keep``) for each point's nearest center.
 
     ``centers`` has ``center_idx, center_id, vec``.  Ties go to the lowest
-    center index.  Up to :data:`BROADCAST_CENTERS_MAX` centers travel as one
-    broadcast array row and each point scans it without a shuffle; larger
-    center sets use an expanding grid search.  With no centers the result is
-    empty.
+    center index.  Up to :data:`BROADCAST_CENTERS_MAX` centers are shared with
+    all tasks as a tree of boxes, and each point is looked up there without a
+    shuffle; larger center sets use an expanding grid search.  With no centers
+    the result is empty.
     """
-    if not _small(centers):
+    listed = with_coords(centers, dims).select("center_idx", "center_id", *coord_names(dims))
+    few = listed.limit(BROADCAST_CENTERS_MAX + 1).toArrow().sort_by("center_idx").combine_chunks()
+    if len(few) > BROADCAST_CENTERS_MAX:
         return _nearest_grid(points, centers, dims, keep)
-    arr = centers_array(centers, dims).filter(F.size("cs") > 0).withColumn("_one", F.lit(1))
-    p = with_coords(points.select("point_id", "vec", *keep), dims, prefix="p")
-    init = F.struct(F.lit(float("inf")).alias("d"), F.lit(-1).alias("idx"), F.lit(None).cast("long").alias("id"))
-
-    def step(acc, c):
-        d = sq_dist_cols(_coords("p", dims), [c[n] for n in coord_names(dims)])
-        return F.when(d < acc["d"], F.struct(d.alias("d"), c["idx"].alias("idx"), c["id"].alias("id"))).otherwise(acc)
-
-    best = F.aggregate(F.col("cs"), init, step)
-    joined = p.withColumn("_one", F.lit(1)).join(F.broadcast(arr), "_one")
-    return joined.select("point_id", *keep, best.alias("_b")).select(
-        "point_id", *keep, F.col("_b.idx").cast("int").alias("center_idx"), F.col("_b.id").alias("center_id"),
-        F.col("_b.d").alias("sq_dist"))
+    shared = None
+    if len(few):
+        places = np.column_stack([few[name].to_numpy() for name in coord_names(dims)])
+        labels = [few["center_idx"].cast(pa.int32()).combine_chunks(), few["center_id"].cast(pa.int64()).combine_chunks()]
+        shared = points.sparkSession.sparkContext.broadcast((CenterTree(places), labels))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            tree, (idx, ids) = shared.value
+            rows, sq = tree.nearest(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.flatten()]))
+            rows = pa.array(rows)
+            yield pa.StructArray.from_arrays([idx.take(rows), ids.take(rows), pa.array(sq)],
+                                             names=["center_idx", "center_id", "sq_dist"])
+
+    run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    find = F.arrow_udf(run, "center_idx int, center_id bigint, sq_dist double")
+    p = with_coords(points if shared else points.where(F.lit(False)), dims, prefix="p")
+    return p.select("point_id", *keep, find(F.struct(*_coords("p", dims))).alias("_b")).select("point_id", *keep, "_b.*")
 
 
 def _nearest_grid(points: DataFrame, centers: DataFrame, dims: int, keep: tuple[str, ...]) -> DataFrame:
