@@ -204,27 +204,27 @@ def _length_class() -> Column:
     return F.least(F.lit(LONGEST), F.length(F.bin(F.length("text"))) - 1)
 
 
-def least_scores(docs: DataFrame, network: Network, docs_per_language: int = 400) -> list[float]:
+def least_scores(docs: DataFrame, network: Network) -> list[float]:
     """For each length class the score below which a text is unlike the labelled ``docs``.
 
-    ``docs`` must be unknown to the network.  A short text gives less to go by,
-    so the documents are also scored cut to each shorter length.  The bar is
-    ``MARGIN`` times the score that 99 of 100 documents reach in the language
-    that scores lowest, so that clean documents of any language stay.  A class
+    ``docs`` must be unknown to the network, and every text among them counts
+    once.  A short text gives less to go by, so the documents are also scored
+    cut to each shorter length.  The bar is ``MARGIN`` times the score, to four
+    digits, that 99 of 100 documents reach in the language that scores lowest,
+    so that clean documents of any language stay.  A class
     with fewer than ``LEAST_HELD_OUT`` documents takes the bar of the next
     shorter one, and 0 if there is none.
     """
-    labels, sample = _sample(docs.select("text", "lang").where("text <> '' and lang is not null"), docs_per_language)
-    if not labels:
-        return [0.0] * (LONGEST + 1)
+    labelled = docs.select("text", "lang").where("text <> '' and lang is not null")
     lengths = F.array_append(F.transform(F.sequence(F.lit(0), _length_class()), lambda i: F.pow(F.lit(2), i).cast("int")),
                              F.length("text"))
-    cut = (sample.distinct().select("lang", "text", F.explode(lengths).alias("length"))
+    cut = (labelled.distinct().select("lang", "text", F.explode(lengths).alias("length"))
            .select("lang", F.expr("substring(text, 1, length)").alias("text")))
     scored = predict(cut, network).where(F.col("lang_pred") != UNKNOWN)
     found: dict[int, list[tuple[int, float]]] = {}
-    for r in (scored.groupBy(_length_class().alias("size"), "lang")
-              .agg(F.count("*").alias("n"), F.percentile("score", F.lit(0.01)).alias("low")).collect()):
+    for r in (scored.groupBy(_length_class().alias("size"), "lang", F.round("score", 4).alias("score")).count()
+              .groupBy("size", "lang")
+              .agg(F.sum("count").alias("n"), F.percentile("score", F.lit(0.01), F.col("count")).alias("low")).collect()):
         found.setdefault(r.size, []).append((r.n, r.low))
     bars = [0.0]
     for size in range(LONGEST + 1):

@@ -1,5 +1,7 @@
 import zlib
 
+from pyspark.sql import functions as F
+
 from corespan.llm import language, queries
 
 
@@ -22,3 +24,17 @@ def test_odd_texts_and_nothing_to_learn_from(spark):
     assert all(found[t][0] in ("en", "de", "fr") and 0 < found[t][1] <= 1 for t in texts[3:])
     untaught = language.predict(docs, language.train(labelled.limit(0)))
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
+
+
+def test_every_held_out_text_counts_for_the_least_scores(spark, monkeypatch):
+    # Made-up texts of one language; the last 30 of 2,000 read badly.
+    docs = spark.range(2_000).select(F.format_string("text %04d", "id").alias("text"), F.lit("en").alias("lang"))
+    seen = []
+
+    def scored(rows, network):
+        seen.append(rows.where("length(text) = 9").distinct().count())
+        return rows.withColumn("lang_pred", F.lit("en")).withColumn("score", F.when(F.col("text") >= "text 1970", 0.2).otherwise(0.8))
+
+    monkeypatch.setattr(language, "predict", scored)
+    assert abs(language.least_scores(docs, None)[3] - language.MARGIN * 0.2) < 1e-9
+    assert seen == [2_000]
