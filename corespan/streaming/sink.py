@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -19,11 +18,25 @@ def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(output, batch_id))
 
 
-def batch_writer(output: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function writing (optionally transformed) batches to ``output``."""
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_batch(transform(df) if transform else df, output, batch_id)
-    return write
+def earlier_batches(spark: SparkSession, output: str, schema: StructType, batch_id: int) -> DataFrame:
+    """What the batches before ``batch_id`` wrote, with the batch column."""
+    columns = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    return spark.read.schema(columns).parquet(output).where(F.col(BATCH_COLUMN) < batch_id)
+
+
+def write_totals(counts: DataFrame, output: str, batch_id: int) -> None:
+    """Add ``counts``, a number in the last column, to the totals of earlier batches and write those that changed.
+
+    Only earlier batches are read, so a batch that runs again writes the same totals.
+    """
+    *keys, value = counts.columns
+    rows = counts.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
+    if batch_id:
+        rows = rows.unionByName(earlier_batches(counts.sparkSession, output, counts.schema, batch_id))
+    added = F.sum(F.when(F.col(BATCH_COLUMN).isNull(), F.col(value))).alias("_added")
+    before = F.coalesce(F.max_by(value, BATCH_COLUMN), F.lit(0)).alias("_before")
+    totals = rows.groupBy(*keys).agg(added, before).where("_added is not null")
+    write_batch(totals.select(*keys, (F.col("_added") + F.col("_before")).alias(value)), output, batch_id)
 
 
 def read_appended(spark: SparkSession, output: str, schema: str) -> DataFrame:

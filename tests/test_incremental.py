@@ -62,6 +62,20 @@ def test_daily_popularity_counts_late_lines(spark):
                    ("2021-04-30", "C"): 1}
 
 
+def test_count_streams_keep_no_rows_in_memory(spark):
+    queries = []
+
+    def noted(query):
+        queries.append(query)
+        return query
+
+    for i, start in enumerate([jobs.popularity_stream, jobs.daily_popularity_stream]):
+        out = new_folder(spark, f"test-memory-{i}")
+        run_in_two_parts(spark, order_lines(spark), "ingest_ts", lambda s, ck, start=start, out=out: noted(start(s, out, ck)))
+    progress = [p for q in queries for p in q.recentProgress]
+    assert progress and not any(p["stateOperators"] for p in progress)
+
+
 def test_word_count_stream(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a  "), (3, None)], "doc_id long, text string")
     out = new_folder(spark, "test-words")
