@@ -2,10 +2,10 @@
 
 The table keeps, per key, the row with the latest ordering value (for order
 lines: the latest ``ingest_ts`` per ``line_id``).  Rows are spread over
-``buckets`` hash buckets of the key.  A merge rewrites only the buckets its
-batch touches, into a fresh folder, and then records that folder for those
-buckets in a small commit table; readers follow the newest commit of each
-bucket.  A merge that would change nothing writes nothing, so repeating a
+``buckets`` hash buckets of the key.  A merge writes a fresh folder and then
+records it for the buckets that it changes in a small commit table.  New keys
+are added beside a bucket's earlier folders; a bucket in which rows are
+replaced, or that has many folders, is written anew and leaves them behind.  A merge that would change nothing writes nothing, so repeating a
 delivery is a no-op, and an interrupted merge leaves only an unreferenced
 folder behind.
 """
@@ -21,6 +21,9 @@ from pyspark.sql.utils import AnalysisException
 
 COMMITS = "_commits"
 DATA = "data"
+COMMIT_SCHEMA = "version int, bucket int, folder string, added boolean"
+# A bucket spread over this many folders is written into one again.
+MOST_FOLDERS = 16
 
 
 def _bucket(key: str, buckets: int):
@@ -29,7 +32,7 @@ def _bucket(key: str, buckets: int):
 
 def _commits(spark: SparkSession, target: str) -> list:
     try:
-        rows = spark.read.parquet(f"{target}/{COMMITS}").collect()
+        rows = spark.read.schema(COMMIT_SCHEMA).parquet(f"{target}/{COMMITS}").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -38,11 +41,11 @@ def _commits(spark: SparkSession, target: str) -> list:
 
 
 def current_folders(spark: SparkSession, target: str) -> tuple[int, dict]:
-    """(last version, {bucket: folder}) of the table's newest state."""
+    """(last version, {bucket: folders}) of the table's newest state."""
     latest: dict = {}
     version = 0
     for r in sorted(_commits(spark, target), key=lambda r: r["version"]):
-        latest[r["bucket"]] = r["folder"]
+        latest[r["bucket"]] = (latest.get(r["bucket"], []) if r["added"] else []) + [r["folder"]]
         version = max(version, r["version"])
     return version, latest
 
@@ -52,7 +55,7 @@ def read_table(spark: SparkSession, target: str, schema: T.StructType | str) ->
     _, folders = current_folders(spark, target)
     if not folders:
         return spark.createDataFrame([], schema)
-    paths = [f"{folder}/bucket={b}" for b, folder in sorted(folders.items())]
+    paths = [f"{folder}/bucket={b}" for b, own in sorted(folders.items()) for folder in own]
     return spark.read.schema(schema).parquet(*paths)
 
 
@@ -65,32 +68,27 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str, o
     with the latest ``order`` per key wins.
     """
     cols = batch.columns
-    incoming = (batch.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r"))
-                .select(*[F.col(f"_r.{c}").alias(c) for c in cols]).withColumn("bucket", _bucket(key, buckets)))
-    incoming = incoming.persist()
-    touched = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if not touched:
-        incoming.unpersist()
-        return 0
     version, folders = current_folders(spark, target)
-    current = read_table(spark, target, batch.schema).withColumn("bucket", _bucket(key, buckets)).filter(
-        F.col("bucket").isin(touched))
-    a = incoming.select(*[F.col(c).alias(f"_in_{c}") for c in cols])
-    b = current.select(*[F.col(c).alias(f"_cur_{c}") for c in cols])
-    j = a.join(b, F.col(f"_in_{key}") == F.col(f"_cur_{key}"), "full_outer")
-    take_in = F.col(f"_cur_{key}").isNull() | (
-        F.col(f"_in_{key}").isNotNull() & (F.col(f"_in_{order}") > F.col(f"_cur_{order}")))
-    merged = j.select(F.when(take_in, F.lit(True)).otherwise(F.lit(False)).alias("_new"),
-                      *[F.when(take_in, F.col(f"_in_{c}")).otherwise(F.col(f"_cur_{c}")).alias(c) for c in cols])
-    merged = merged.persist()
-    changed = merged.filter("_new").count()
-    if changed:
+    current = read_table(spark, target, batch.schema)
+    # Of the stored rows only the key and the order move.
+    rows = batch.withColumn("_stored", F.lit(False)).unionByName(
+        current.select(key, order, F.lit(True).alias("_stored")), allowMissingColumns=True)
+    newest = F.max_by(F.struct(*cols), F.when(~F.col("_stored"), F.struct(order))).alias("_r")
+    stored = F.max(F.when(F.col("_stored"), F.col(order))).alias("_order")
+    merged = rows.groupBy(key).agg(newest, F.max("_stored").alias("_replaces"), stored).where(
+        F.col("_r").isNotNull() & (~F.col("_replaces") | (F.col(f"_r.{order}") > F.col("_order"))))
+    changes = merged.select("_r.*", "_replaces").withColumn("bucket", _bucket(key, buckets)).persist()
+    touched = changes.groupBy("bucket").agg(F.count("*").alias("n"), F.max("_replaces").alias("replaces")).collect()
+    if touched:
+        anew = [r["bucket"] for r in touched if r["replaces"] or len(folders.get(r["bucket"], [])) >= MOST_FOLDERS]
+        written = changes.drop("_replaces")
+        if anew:
+            kept = current.withColumn("bucket", _bucket(key, buckets)).where(F.col("bucket").isin(anew))
+            written = written.unionByName(kept.join(changes.where("_replaces").select(key), key, "left_anti"))
         folder = f"{target}/{DATA}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        (merged.drop("_new").withColumn("bucket", _bucket(key, buckets))
-         .repartition("bucket").write.partitionBy("bucket").parquet(folder))
-        commit = spark.createDataFrame([(version + 1, b, folder) for b in touched],
-                                       "version int, bucket int, folder string")
+        written.repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        commit = spark.createDataFrame([(version + 1, r["bucket"], folder, r["bucket"] not in anew) for r in touched],
+                                       COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{target}/{COMMITS}")
-    merged.unpersist()
-    incoming.unpersist()
-    return changed
+    changes.unpersist()
+    return sum(r["n"] for r in touched)

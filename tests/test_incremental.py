@@ -107,6 +107,14 @@ def test_merge_keeps_latest_and_repeats_are_no_ops(spark):
     assert got == {1: 2, 2: 9, 3: 5, 4: -5, 5: 1, 6: 3, 7: 1}
 
 
+def test_merge_of_new_keys_leaves_stored_rows_in_place(spark):
+    lines = order_lines(spark).dropDuplicates(["line_id"])
+    target = new_folder(spark, "test-added")
+    for part in ("line_id < 4", "line_id >= 4"):
+        merge_latest(spark, target, lines.filter(part), "line_id", "ingest_ts", buckets=1)
+    assert spark.read.option("recursiveFileLookup", True).parquet(f"{target}/data").count() == read_table(spark, target, lines.schema).count() == 7
+
+
 def test_line_numbers_across_splits(spark, tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()
