@@ -29,7 +29,9 @@ from corespan.session import write_job_table
 TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                    for b in range(256))
 QUESTION_BYTES = 8_000_000
-CHUNK_POSTINGS = 4_000_000
+CHUNK_POSTINGS = 2_000_000
+# Entries of block summaries that an index keeps at once, 8 bytes each.
+SUMMARIES_HELD = 8_000_000
 BLOCK_DOCS = 64
 DIRECTIONS = 12
 IMPACT = 1_000_000_000
@@ -68,20 +70,21 @@ class Index:
     """The documents of one chunk: their vectors by row, and a blocked posting list for each term asked for."""
 
     def __init__(self, ids: np.ndarray, ends: np.ndarray, found: np.ndarray, impacts: np.ndarray, size: int):
-        self.ids, self.found, self.impacts = ids, found, impacts
+        self.ids, self.found, self.impacts = ids, found, impacts.astype(np.int32)
         self.starts, self.lengths = ends[:-1], np.diff(ends)
-        self.rows = np.repeat(np.arange(len(ids)), self.lengths)
+        rows = np.repeat(np.arange(len(ids), dtype=np.int32), self.lengths)
         by_term = np.argsort(found, kind="stable")
-        self.members = self.rows[by_term]
+        self.members = rows[by_term]
         self.list_ends = np.searchsorted(found[by_term], np.arange(size + 1))
         self.highest = np.zeros(size, np.int64)
         np.maximum.at(self.highest, found, impacts)
         # Similar vectors stay similar after a projection on a few random directions.
         lines = np.random.default_rng(5).normal(size=(size, DIRECTIONS)).astype(np.float32)
         weight = impacts.astype(np.float32)
-        self.places = np.stack([np.bincount(self.rows, weight * line[found], minlength=len(ids)) for line in lines.T], 1)
+        self.places = np.stack([np.bincount(rows, weight * line[found], minlength=len(ids)) for line in lines.T], 1)
         self.places /= np.maximum(np.linalg.norm(self.places, axis=1, keepdims=True), 1e-9)
         self.lists: dict[int, tuple] = {}
+        self.held = 0
 
     def entries(self, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the vector entries of ``docs`` and where each document's begin."""
@@ -90,7 +93,7 @@ class Index:
         return np.arange(lengths.sum()) + np.repeat(self.starts[docs] - begins, lengths), begins
 
     def blocks(self, term: int) -> tuple:
-        """A term's documents in blocks of similar ones, made when the term is first asked for.
+        """A term's documents in blocks of similar ones, made when the term is asked for and kept while there is room.
 
         Returns the documents, the block ends, and the summaries: the terms of
         each block with their highest impact, and where each summary begins.
@@ -111,7 +114,10 @@ class Index:
             first = np.flatnonzero(np.diff(key, prepend=-1))
             tops = np.maximum.reduceat(self.impacts[at][order], first)
             owner, inside = np.divmod(key[first], len(self.highest))
-            self.lists[term] = docs, ends, inside, tops, np.searchsorted(owner, np.arange(len(ends)))
+            if self.held + len(tops) > SUMMARIES_HELD:
+                self.lists, self.held = {}, 0
+            self.held += len(tops)
+            self.lists[term] = docs, ends, inside.astype(np.int32), tops, np.searchsorted(owner, np.arange(len(ends)))
         return self.lists[term]
 
     def scores(self, docs: np.ndarray, question: np.ndarray) -> np.ndarray:
