@@ -218,11 +218,13 @@ def least_scores(docs: DataFrame, network: Network) -> list[float]:
     labelled = docs.select("text", "lang").where("text <> '' and lang is not null")
     lengths = F.array_append(F.transform(F.sequence(F.lit(0), _length_class()), lambda i: F.pow(F.lit(2), i).cast("int")),
                              F.length("text"))
-    cut = (labelled.distinct().select("lang", "text", F.explode(lengths).alias("length"))
-           .select("lang", F.expr("substring(text, 1, length)").alias("text")))
-    scored = predict(cut, network).where(F.col("lang_pred") != UNKNOWN)
+    cut = (labelled.select("lang", "text", F.md5("text").alias("whole"), F.posexplode(lengths).alias("cut", "length"))
+           .select("lang", "whole", "cut", F.expr("substring(text, 1, length)").alias("text")))
+    # Copies are told by their digests after scoring, so that no text has to move.
+    scored = (predict(cut, network).where(F.col("lang_pred") != UNKNOWN).groupBy("lang", "whole", "cut")
+              .agg(F.max(_length_class()).alias("size"), F.max("score").alias("score")))
     found: dict[int, list[tuple[int, float]]] = {}
-    for r in (scored.groupBy(_length_class().alias("size"), "lang", F.round("score", 4).alias("score")).count()
+    for r in (scored.groupBy("size", "lang", F.round("score", 4).alias("score")).count()
               .groupBy("size", "lang")
               .agg(F.sum("count").alias("n"), F.percentile("score", F.lit(0.01), F.col("count")).alias("low")).collect()):
         found.setdefault(r.size, []).append((r.n, r.low))
