@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from corespan.functions.geometry import coord_names
 
-PAIRS_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 50_000
 
 
 def sq_dists(a: np.ndarray, b: np.ndarray) -> np.ndarray:

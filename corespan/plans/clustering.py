@@ -565,7 +565,8 @@ def _cover_groups(spark: SparkSession, pts: DataFrame, group: str, k: int, z: in
     sizes: dict = {}
     start = time.monotonic()
     if buckets is None:
-        res = cover(cover_input(mine, dmax, grp=group), runs, dmax, padded=padded, group_dims=gdims)
+        res = _cover_by_size(cover_input(mine, dmax, grp=group), runs, {g: n for g, (n, _) in groups.items()}, dmax, padded,
+                             gdims)
     else:
         src = with_coords(mine, dmax).select(F.col(group).alias("grp"), "point_id", *coord_names(dmax))
         core = write_job_table(cs_ops.farthest_first(src, [(0, k + z + 1)], buckets, dmax), "coresets")
@@ -584,6 +585,18 @@ def _cover_groups(spark: SparkSession, pts: DataFrame, group: str, k: int, z: in
              int(res[g].guesses), len(res[g].centers), objs[g]) for g in res]
 
 
+def _cover_by_size(rows: DataFrame, runs: dict, sizes: dict, dims: int, padded: bool, group_dims: dict) -> dict:
+    """The cover of every group: side by side in one task each where the points are few, by distributed rounds where not."""
+    small = {g: p for g, p in runs.items() if sizes[g] <= COVERED_IN_ONE_TASK}
+    large = {g: p for g, p in runs.items() if g not in small}
+    found = {}
+    if small:
+        found |= cover_coresets(rows.where(F.col("grp").isin(list(small))), small, dims, group_dims)
+    if large:
+        found |= cover(rows, large, dims, padded=padded, group_dims=group_dims)
+    return found
+
+
 def _per_file(spark: SparkSession, data_dir: str, k: int, z: int, alpha: float, buckets: int | None) -> DataFrame:
     pts = write_job_table(point_files(spark, data_dir), "file-points")
     rows = [(name, d, n, *rest) for name, d, n, _, *rest in _cover_groups(spark, pts, "file_name", k, z, alpha, buckets)]

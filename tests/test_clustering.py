@@ -94,6 +94,15 @@ def test_large_coresets_are_covered_alike(spark, monkeypatch):
     assert jobs.coreset_kcenter_outliers(spark, folder, k=4, z=10, buckets=4).collect() == one_task
 
 
+def test_small_point_files_need_no_distributed_rounds(spark, monkeypatch):
+    folder = data_dir("sf0.001")
+    monkeypatch.setattr(jobs, "COVERED_IN_ONE_TASK", 0)
+    in_rounds = jobs.point_file_kcenter_sequential(spark, folder).collect()
+    monkeypatch.undo()
+    monkeypatch.setattr(jobs, "cover", None)
+    assert in_rounds and jobs.point_file_kcenter_sequential(spark, folder).collect() == in_rounds
+
+
 def test_greedy_trace_matches_brute_force(spark):
     p, w, ids = small_table(spark)
     centers, scores, left = brute.greedy(p, w, 5, 0.01, 0.0)
