@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corespan.operators import smallcover
-from corespan.streaming.jobs import _start
+from corespan.streaming.jobs import _start, dealt
 from corespan.streaming.sink import batch_path, write_batch
 
 MOST_CELLS = 10_000
@@ -53,16 +53,16 @@ def center_summary_stream(points: DataFrame, output: str, checkpoint: str, most:
     own folder, so a batch that runs again gives the same result.
     """
     def sink(df: DataFrame, batch_id: int) -> None:
-        rows, level = df.select("point_id", "vec", F.lit(1).cast("long").alias("points")), FINEST_LEVEL
+        rows, level = df.select("*", F.lit(1).cast("long").alias("points")), FINEST_LEVEL
         if batch_id:
             before = df.sparkSession.read.schema(SUMMARY_SCHEMA).parquet(batch_path(output, batch_id - 1))
             level = before.agg(F.max("level")).first()[0] or level
             rows = rows.union(before.select(rows.columns))
-        rows = rows.persist()
+        rows = _summed(rows, level).persist()
         write_batch(summarise(rows, level, most).coalesce(1), output, batch_id)
         rows.unpersist()
 
-    return _start(points, "append", sink, checkpoint, available_now, name)
+    return _start(dealt(points.select("point_id", "vec")), "append", sink, checkpoint, available_now, name)
 
 
 def current_centers(spark: SparkSession, output: str, last_batch: int, k: int, z: int) -> DataFrame:
