@@ -204,6 +204,18 @@ def _length_class() -> Column:
     return F.least(F.lit(LONGEST), F.length(F.bin(F.length("text"))) - 1)
 
 
+def _scored_once(cut: DataFrame, network: Network) -> DataFrame:
+    """``size`` and ``score`` of the texts with a letter, once for each ``lang``, ``whole`` and ``cut``.
+
+    Copies are told by their digests after scoring, so that no text has to
+    move.  Unknown texts go after that too: a filter on the prediction itself
+    would have the network read every text a second time, in further processes.
+    """
+    return (predict(cut, network).groupBy("lang", "whole", "cut")
+            .agg(F.max(_length_class()).alias("size"), F.max("score").alias("score"), F.max("lang_pred").alias("found"))
+            .where(F.col("found") != UNKNOWN).drop("found"))
+
+
 def least_scores(docs: DataFrame, network: Network) -> list[float]:
     """For each length class the score below which a text is unlike the labelled ``docs``.
 
@@ -220,11 +232,8 @@ def least_scores(docs: DataFrame, network: Network) -> list[float]:
                              F.length("text"))
     cut = (labelled.select("lang", "text", F.md5("text").alias("whole"), F.posexplode(lengths).alias("cut", "length"))
            .select("lang", "whole", "cut", F.expr("substring(text, 1, length)").alias("text")))
-    # Copies are told by their digests after scoring, so that no text has to move.
-    scored = (predict(cut, network).where(F.col("lang_pred") != UNKNOWN).groupBy("lang", "whole", "cut")
-              .agg(F.max(_length_class()).alias("size"), F.max("score").alias("score")))
     found: dict[int, list[tuple[int, float]]] = {}
-    for r in (scored.groupBy("size", "lang", F.round("score", 4).alias("score")).count()
+    for r in (_scored_once(cut, network).groupBy("size", "lang", F.round("score", 4).alias("score")).count()
               .groupBy("size", "lang")
               .agg(F.sum("count").alias("n"), F.percentile("score", F.lit(0.01), F.col("count")).alias("low")).collect()):
         found.setdefault(r.size, []).append((r.n, r.low))

@@ -38,3 +38,10 @@ def test_every_held_out_text_counts_for_the_least_scores(spark, monkeypatch):
     monkeypatch.setattr(language, "predict", scored)
     assert abs(language.least_scores(docs, None)[3] - language.MARGIN * 0.2) < 1e-9
     assert seen == [2_000]
+
+
+def test_the_network_reads_each_text_once_for_the_least_scores(spark, small):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    cut = docs.select("lang", F.md5("text").alias("whole"), F.lit(1).alias("cut"), "text")
+    scored = language._scored_once(cut, language.train(docs, docs_per_language=20))
+    assert scored._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
