upsert_invoice_lines: write merged rows without caching them first

Symptom: Every merge built the changed rows into a cache, counted them in a job of their own and read them from the cache again to write them.
Evidence: Over 2.8 million order lines in four deliveries and a repeat, the stages that compared rows, filled the cache and reread it took 47 of the 111 CPU seconds of the merges, and the commit table was read twice a merge.
Fix: The changed rows go straight to their buckets, and the write notes which buckets it touches. Buckets that need rewriting read only their own folders, and the commit table is read once.
Effect: at 1 GB of input CPU 1016 -> 837 s, shuffle 5.94 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 5.10 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 3872 -> 3036 s, shuffle 35.67 -> 35.70 GB, spill 0.00 -> 0.00 GB, read 55.65 -> 30.86 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1022 -> 792 s, shuffle 5.89 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 9.29 -> 5.09 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -5,16 +5,18 @@ lines: the latest ``ingest_ts`` per ``line_id``).  Rows are spread over
 ``buckets`` hash buckets of the key.  A merge writes a fresh folder and then
 records it for the buckets that it changes in a small commit table.  New keys
 are added beside a bucket's earlier folders; a bucket in which rows are
-replaced, or that has many folders, is written anew and leaves them behind.  A merge that would change nothing writes nothing, so repeating a
-delivery is a no-op, and an interrupted merge leaves only an unreferenced
-folder behind.
+replaced, or that has many folders, is written anew and leaves them behind.
+Changes go straight from the comparison to their files, and what they touch is
+noted on the way.  A merge that would change nothing writes no file, so
+repeating a delivery is a no-op, and an interrupted merge leaves only an
+unreferenced folder behind.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -52,13 +54,22 @@ def current_folders(spark: SparkSession, target: str) -> tuple[int, dict]:
 
 def read_table(spark: SparkSession, target: str, schema: T.StructType | str) -> DataFrame:
     """The table's current rows (empty with ``schema`` before the first merge)."""
-    _, folders = current_folders(spark, target)
+    return _stored(spark, current_folders(spark, target)[1], schema)
+
+
+def _stored(spark: SparkSession, folders: dict, schema: T.StructType | str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     paths = [f"{folder}/bucket={b}" for b, own in sorted(folders.items()) for folder in own]
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _write(rows: DataFrame, folder: str) -> None:
+    """Add ``rows`` to the buckets in ``folder``; without rows no file is written."""
+    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").partitionBy(
+        "bucket").parquet(folder)
+
+
 def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str, order: str,
                  buckets: int = 64) -> int:
     """Merge ``batch`` into the table at ``target``; return the number of rows inserted or replaced.
@@ -69,7 +80,7 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str, o
     """
     cols = batch.columns
     version, folders = current_folders(spark, target)
-    current = read_table(spark, target, batch.schema)
+    current = _stored(spark, folders, batch.schema)
     # Of the stored rows only the key and the order move.
     rows = batch.withColumn("_stored", F.lit(False)).unionByName(
         current.select(key, order, F.lit(True).alias("_stored")), allowMissingColumns=True)
@@ -77,18 +88,19 @@ def merge_latest(spark: SparkSession, target: str, batch: DataFrame, key: str, o
     stored = F.max(F.when(F.col("_stored"), F.col(order))).alias("_order")
     merged = rows.groupBy(key).agg(newest, F.max("_stored").alias("_replaces"), stored).where(
         F.col("_r").isNotNull() & (~F.col("_replaces") | (F.col(f"_r.{order}") > F.col("_order"))))
-    changes = merged.select("_r.*", "_replaces").withColumn("bucket", _bucket(key, buckets)).persist()
-    touched = changes.groupBy("bucket").agg(F.count("*").alias("n"), F.max("_replaces").alias("replaces")).collect()
+    bucket = _bucket(key, buckets)
+    changes = merged.select("_r.*", "_replaces").repartition(bucket).withColumn("bucket", bucket)
+    found = Observation()
+    folder = f"{target}/{DATA}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
+    _write(changes.observe(found, F.count("*").alias("rows"), F.collect_set("bucket").alias("touched"),
+                           F.collect_set(F.when(F.col("_replaces"), F.col("bucket"))).alias("replaced")).drop("_replaces"), folder)
+    touched, replaced = sorted(found.get["touched"]), set(found.get["replaced"])
+    anew = {b: folders[b] for b in touched if b in replaced or len(folders.get(b, [])) >= MOST_FOLDERS}
+    if anew:
+        changed = _stored(spark, {b: [folder] for b in anew}, batch.schema).select(key)
+        kept = _stored(spark, anew, batch.schema).join(changed, key, "left_anti")
+        _write(kept.repartition(bucket).withColumn("bucket", bucket), folder)
     if touched:
-        anew = [r["bucket"] for r in touched if r["replaces"] or len(folders.get(r["bucket"], [])) >= MOST_FOLDERS]
-        written = changes.drop("_replaces")
-        if anew:
-            kept = current.withColumn("bucket", _bucket(key, buckets)).where(F.col("bucket").isin(anew))
-            written = written.unionByName(kept.join(changes.where("_replaces").select(key), key, "left_anti"))
-        folder = f"{target}/{DATA}/v{version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        written.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-        commit = spark.createDataFrame([(version + 1, r["bucket"], folder, r["bucket"] not in anew) for r in touched],
-                                       COMMIT_SCHEMA)
+        commit = spark.createDataFrame([(version + 1, b, folder, b not in anew) for b in touched], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{target}/{COMMITS}")
-    changes.unpersist()
-    return sum(r["n"] for r in touched)
+    return found.get["rows"]

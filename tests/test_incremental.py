@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from corespan.operators import upsert
 from corespan.operators.upsert import merge_latest, read_table
 from corespan.session import new_folder
 from corespan.sources.text_files import read_lines
@@ -115,6 +116,36 @@ def test_merge_of_new_keys_leaves_stored_rows_in_place(spark):
     assert spark.read.option("recursiveFileLookup", True).parquet(f"{target}/data").count() == read_table(spark, target, lines.schema).count() == 7
 
 
+def test_merge_keeps_no_rows_in_memory(spark, monkeypatch):
+    lines = order_lines(spark)
+    monkeypatch.setattr(type(lines), "persist", None)
+    target = new_folder(spark, "test-direct")
+    assert merge_latest(spark, target, lines, "line_id", "ingest_ts") == 7
+
+
+def test_merge_rewrites_buckets_with_odd_rows(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "MOST_FOLDERS", 2)
+    target, schema = new_folder(spark, "test-odd"), "id long, text string, at long"
+
+    def merged(*rows):
+        return merge_latest(spark, target, spark.createDataFrame(rows, schema), "id", "at", buckets=2)
+
+    def stored():
+        return sorted(map(tuple, read_table(spark, target, schema).collect()), key=str)
+
+    first = [(None, "a", 1), (1, None, 1), (2, "c", None), (3, "d", 3)]
+    assert merged(*first, *first) == 4
+    files = spark.read.option("recursiveFileLookup", True).parquet(target).inputFiles()
+    assert merged() == merged(*first) == 0
+    assert spark.read.option("recursiveFileLookup", True).parquet(target).inputFiles() == files
+    assert merged((1, "new", 2), (2, "late", 5), (3, "old", 2)) == 1
+    assert stored() == [(1, "new", 2), (2, "c", None), (3, "d", 3), (None, "a", 1)]
+    for i in range(4, 12):
+        assert merged((i, "more", i)) == 1
+    assert stored() == sorted([(1, "new", 2), (2, "c", None), (3, "d", 3), (None, "a", 1)]
+                              + [(i, "more", i) for i in range(4, 12)], key=str)
+
+
 def test_line_numbers_across_splits(spark, tmp_path):
     folder = tmp_path / "text"
     folder.mkdir()
