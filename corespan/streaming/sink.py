@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,15 +24,18 @@ def earlier_batches(spark: SparkSession, output: str, schema: StructType, batch_
     return spark.read.schema(columns).parquet(output).where(F.col(BATCH_COLUMN) < batch_id)
 
 
-def write_totals(counts: DataFrame, output: str, batch_id: int) -> None:
+def write_totals(counts: DataFrame, output: str, batch_id: int, concerned: Column | None = None) -> None:
     """Add ``counts``, a number in the last column, to the totals of earlier batches and write those that changed.
 
-    Only earlier batches are read, so a batch that runs again writes the same totals.
+    Keys may repeat in ``counts``: their numbers are added up in the same shuffle.  ``concerned`` tells
+    which earlier totals can change, so that the others are not read.  Only earlier batches are read,
+    so a batch that runs again writes the same totals.
     """
     *keys, value = counts.columns
     rows = counts.withColumn(BATCH_COLUMN, F.lit(None).cast("long"))
     if batch_id:
-        rows = rows.unionByName(earlier_batches(counts.sparkSession, output, counts.schema, batch_id))
+        before = earlier_batches(counts.sparkSession, output, counts.schema, batch_id)
+        rows = rows.unionByName(before if concerned is None else before.where(concerned))
     added = F.sum(F.when(F.col(BATCH_COLUMN).isNull(), F.col(value))).alias("_added")
     before = F.coalesce(F.max_by(value, BATCH_COLUMN), F.lit(0)).alias("_before")
     totals = rows.groupBy(*keys).agg(added, before).where("_added is not null")

@@ -1,6 +1,7 @@
 """Streaming jobs, keyed merges and numbered text files on small made-up inputs."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from corespan.operators import upsert
 from corespan.operators.upsert import merge_latest, read_table
 from corespan.session import new_folder
 from corespan.sources.text_files import read_lines
-from corespan.streaming import jobs
+from corespan.streaming import jobs, sink
 from corespan.streaming.sink import read_appended, read_latest
 
 LINE_SCHEMA = ("line_id long, transaction_id string, product_id string, description string, quantity long, "
@@ -77,6 +78,34 @@ def test_count_streams_keep_no_rows_in_memory(spark):
     assert progress and not any(p["stateOperators"] for p in progress)
 
 
+def test_daily_totals_read_only_days_that_can_change(spark, monkeypatch):
+    plans, write = [], sink.write_batch
+
+    def noted(df, output, batch_id):
+        plans.append(df._jdf.queryExecution())
+        write(df, output, batch_id)
+
+    monkeypatch.setattr(sink, "write_batch", noted)
+    out = new_folder(spark, "test-days")
+    run_in_two_parts(spark, order_lines(spark), "ingest_ts", lambda s, ck: jobs.daily_popularity_stream(s, out, ck))
+    assert re.search(r"invoice_date#\d+ >= ", plans[-1].optimizedPlan().toString())
+    assert plans[-1].executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_daily_popularity_adds_up_unknown_days_and_products(spark):
+    import datetime as dt
+
+    t = dt.datetime(2021, 3, 1)
+    # Made-up purchases (product, order time, customer), one a batch: unknown times and products, a repeat and an old day.
+    buys = [("A", None, 1), (None, t, 1), ("A", t, 1), ("A", None, 2), (None, t, 2), ("A", None, 2), ("A", t - dt.timedelta(9), 1), ("A", t, 3)]
+    lines = [(i, "1", p, "x", 1, at, 1.0, c, "UK", t + dt.timedelta(i)) for i, (p, at, c) in enumerate(buys)]
+    out = new_folder(spark, "test-unknown")
+    run_in_two_parts(spark, spark.createDataFrame(lines, LINE_SCHEMA), "ingest_ts", lambda s, ck: jobs.daily_popularity_stream(s, out, ck))
+    got = {(str(r["invoice_date"]), r["product_id"]): r["popularity"]
+           for r in read_latest(spark, out, jobs.DAILY_SCHEMA, ["invoice_date", "product_id"]).collect()}
+    assert got == {("None", "A"): 2, ("2021-03-01", None): 2, ("2021-03-01", "A"): 2, ("2021-02-20", "A"): 1}
+
+
 def test_word_count_stream(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a  "), (3, None)], "doc_id long, text string")
     out = new_folder(spark, "test-words")
