@@ -52,5 +52,4 @@ def read_latest(spark: SparkSession, output: str, schema: str, keys: list[str])
     """The most recent row per key written by an update-mode aggregation."""
     df = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(output)
     values = [c for c in df.columns if c not in keys and c != BATCH_COLUMN]
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return df.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in values])

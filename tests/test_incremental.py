@@ -106,6 +106,15 @@ def test_daily_popularity_adds_up_unknown_days_and_products(spark):
     assert got == {("None", "A"): 2, ("2021-03-01", None): 2, ("2021-03-01", "A"): 2, ("2021-02-20", "A"): 1}
 
 
+def test_latest_rows_are_found_without_a_sort(spark):
+    out, schema = new_folder(spark, "test-latest"), "word string, occurrences long"
+    for batch, rows in enumerate([[("a", 1), (None, 1), ("b", 5)], [("a", None), (None, 2)]]):
+        sink.write_batch(spark.createDataFrame(rows, schema), out, batch)
+    latest = read_latest(spark, out, schema, ["word"])
+    assert {tuple(r) for r in latest.collect()} == {("a", None), (None, 2), ("b", 5)}
+    assert "Sort" not in latest._jdf.queryExecution().executedPlan().toString()
+
+
 def test_word_count_stream(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, "a  "), (3, None)], "doc_id long, text string")
     out = new_folder(spark, "test-words")
